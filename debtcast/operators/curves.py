@@ -21,26 +21,19 @@ def _growth_factor(pct: F.Column) -> F.Column:
     return F.lit(1.0) + pct / F.lit(100.0)
 
 
-def gdp_fiscal(norm: DataFrame, filled: DataFrame) -> DataFrame:
-    """Nominal GDP per fiscal year, compounded both ways from the anchor.
-
-    a = fiscal year of anchor_date; years run from a - 1 to the fiscal year
-    of the last spine month plus one. Later years multiply by (1 + g/100)
-    over a+1..y, earlier years divide over y+1..a, with g the filled growth.
-    Without any growth rows GDP is null except at a.
+def compound_gdp(norm: DataFrame, years: DataFrame, growth: DataFrame) -> DataFrame:
+    """GDP per fiscal year compounded both ways from the anchor over a dense year table.
+
+    ``years``: scenario_id, fiscal_year (consecutive years around the
+    anchor); ``growth``: scenario_id, fiscal_year, g (filled percent).
+    a = fiscal year of anchor_date; later years multiply by (1 + g/100) over
+    a+1..y, earlier years divide over y+1..a. Without any growth GDP is null
+    except at a.
     """
     c = F.col
-    yrs = horizon_years(norm).join(norm.select("scenario_id", "anchor_fy", "gdp_anchor_value"), "scenario_id")
-    dense = yrs.select(
-        "scenario_id",
-        "anchor_fy",
-        "gdp_anchor_value",
-        F.explode(F.sequence(c("anchor_fy") - 1, c("fy_last") + 1)).alias("fiscal_year"),
-    )
-    growth = filled.where(c("series") == "gdp_growth").select(
-        "scenario_id", c("year").alias("fiscal_year"), c("value").alias("g")
+    t = years.join(norm.select("scenario_id", "anchor_fy", "gdp_anchor_value"), "scenario_id").join(
+        growth, ["scenario_id", "fiscal_year"], "left"
     )
-    t = dense.join(growth, ["scenario_id", "fiscal_year"], "left")
     w = Window.partitionBy("scenario_id").orderBy("fiscal_year")
     up = F.product(F.when(c("fiscal_year") > c("anchor_fy"), _growth_factor(c("g"))).otherwise(F.lit(1.0))).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -59,6 +52,45 @@ def gdp_fiscal(norm: DataFrame, filled: DataFrame) -> DataFrame:
     return t.select("scenario_id", "fiscal_year", gdp.alias("gdp"))
 
 
+def gdp_fiscal(norm: DataFrame, filled: DataFrame) -> DataFrame:
+    """Nominal GDP per fiscal year, compounded both ways from the anchor.
+
+    Years run from a - 1 to the fiscal year of the last spine month plus
+    one, with g the gdp_growth schedule filled over the horizon's years.
+    """
+    c = F.col
+    yrs = horizon_years(norm).join(norm.select("scenario_id", "anchor_fy"), "scenario_id")
+    dense = yrs.select(
+        "scenario_id", F.explode(F.sequence(c("anchor_fy") - 1, c("fy_last") + 1)).alias("fiscal_year")
+    )
+    growth = filled.where(c("series") == "gdp_growth").select(
+        "scenario_id", c("year").alias("fiscal_year"), c("value").alias("g")
+    )
+    return compound_gdp(norm, dense, growth)
+
+
+def gdp_fiscal_back_filled(norm: DataFrame, schedules: DataFrame, first_years: DataFrame) -> DataFrame:
+    """Fiscal GDP extended back to ``first_years`` (scenario_id, first_year) for charts over history.
+
+    Growth before the first listed year takes the first listed value, so
+    GDP is compounded backwards over history with that rate.
+    """
+    c = F.col
+    yrs = horizon_years(norm).join(norm.select("scenario_id", "anchor_fy"), "scenario_id").join(
+        first_years, "scenario_id", "left"
+    )
+    start = F.least(c("anchor_fy") - 1, F.coalesce(c("first_year"), c("anchor_fy") - 1))
+    dense = yrs.select("scenario_id", F.explode(F.sequence(start, c("fy_last") + 1)).alias("year"))
+    given = normalized_schedules(schedules).where(c("series") == "gdp_growth").join(
+        norm.select("scenario_id"), "scenario_id", "left_semi"
+    ).groupBy("scenario_id", "year").agg(F.first("value").alias("value"))
+    needed = dense.join(given.select("scenario_id").distinct(), "scenario_id", "left_semi")
+    growth = fill_years(given, needed, ["scenario_id"]).select(
+        "scenario_id", c("year").alias("fiscal_year"), c("value").alias("g")
+    )
+    return compound_gdp(norm, dense.withColumnRenamed("year", "fiscal_year"), growth)
+
+
 def gdp_calendar(gdp_fy: DataFrame) -> DataFrame:
     """Calendar-year GDP beside fiscal GDP: CY(y) = 0.75 FY(y) + 0.25 FY(y + 1)."""
     c = F.col

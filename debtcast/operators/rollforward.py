@@ -150,7 +150,7 @@ def constant_drivers(
     )
     t = t.join(rates.select("scenario_id", "date", *[c(b).alias(f"r_{b}") for b in B3]), ["scenario_id", "date"])
     t = t.join(shares.select("scenario_id", "date", *[c(b).alias(f"s_{b}") for b in B3]), ["scenario_id", "date"])
-    t = t.join(net.select("scenario_id", "date", c("primary_deficit_adj").alias("deficit"), "primary_deficit_base", "additional_revenue"), ["scenario_id", "date"], "left")
+    t = t.join(net.select("scenario_id", "date", c("primary_deficit_adj").alias("deficit"), "primary_deficit_base", "additional_revenue", "primary_deficit_adj"), ["scenario_id", "date"], "left")
     t = t.join(other.select("scenario_id", "date", c("other_interest").alias("other")), ["scenario_id", "date"], "left")
     return t.withColumn("r_nb", F.coalesce(c("coupon_nb"), c("r_nb"))).withColumn(
         "r_tips", F.coalesce(c("coupon_tips"), c("r_tips"))

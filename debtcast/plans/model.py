@@ -5,6 +5,15 @@ derived table as a lazily built DataFrame. Nothing runs until a job acts on
 a result; building a property only extends the logical plan, so Catalyst
 sees each job end to end, prunes the columns it does not need and pushes
 filters to the scans.
+
+The per-scenario tables (validated assumptions, filled schedules, GDP,
+monthly flows, opening balances, the trace) and the per-portfolio history
+tables are small next to the ledgers but are referenced by almost every
+job; inlined, each reference repeats its whole lineage in the plan. When
+the session names a shared ``spark.checkpoint.dir``, those tables are
+checkpointed there on first use, which truncates their lineage: plans stay
+small, and a lost executor recomputes from the checkpoint instead of from
+the raw exports.
 """
 
 from __future__ import annotations
@@ -23,15 +32,21 @@ from debtcast.operators import (
     rollforward,
     securities,
 )
+from debtcast.session import checkpoint_root
 from debtcast.sources.tables import read_table
 
 
 class DebtModel:
     """Lazily built derived tables over the inputs in ``tables_dir``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.materialize = checkpoint_root(spark) is not None if materialize is None else materialize
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a small, widely reused table into the shared checkpoint folder."""
+        return df.checkpoint(eager=True) if self.materialize else df
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -70,19 +85,19 @@ class DebtModel:
 
     @cached_property
     def monthly_interest(self) -> DataFrame:
-        return interest_ledger.monthly_interest_by_category(self.interest_lines)
+        return self._cut(interest_ledger.monthly_interest_by_category(self.interest_lines))
 
     @cached_property
     def fy_totals(self) -> DataFrame:
-        return interest_ledger.interest_totals(self.interest_lines, "fiscal_year")
+        return self._cut(interest_ledger.interest_totals(self.monthly_interest, "fiscal_year"))
 
     @cached_property
     def cy_totals(self) -> DataFrame:
-        return interest_ledger.interest_totals(self.interest_lines, "calendar_year")
+        return self._cut(interest_ledger.interest_totals(self.monthly_interest, "calendar_year"))
 
     @cached_property
     def interest_by_bucket(self) -> DataFrame:
-        return interest_ledger.interest_by_bucket(self.monthly_interest)
+        return self._cut(interest_ledger.interest_by_bucket(self.monthly_interest))
 
     @cached_property
     def marketable_interest(self) -> DataFrame:
@@ -101,17 +116,17 @@ class DebtModel:
 
     @cached_property
     def stocks(self) -> DataFrame:
-        return securities.outstanding_by_bucket(self.securities_detail)
+        return self._cut(securities.outstanding_by_bucket(self.securities_detail))
 
     # Assumptions ------------------------------------------------------------
 
     @cached_property
     def validation(self) -> DataFrame:
-        return assumptions.scenario_validation(self.scenarios, self.schedules)
+        return self._cut(assumptions.scenario_validation(self.scenarios, self.schedules))
 
     @cached_property
     def norm(self) -> DataFrame:
-        return assumptions.normalize_scenarios(self.scenarios, self.validation)
+        return self._cut(assumptions.normalize_scenarios(self.scenarios, self.validation))
 
     @cached_property
     def spine(self) -> DataFrame:
@@ -119,7 +134,7 @@ class DebtModel:
 
     @cached_property
     def schedule_fill(self) -> DataFrame:
-        return assumptions.schedule_fill(self.norm, self.schedules)
+        return self._cut(assumptions.schedule_fill(self.norm, self.schedules))
 
     @cached_property
     def share_checks(self) -> DataFrame:
@@ -141,7 +156,7 @@ class DebtModel:
 
     @cached_property
     def gdp_calendar(self) -> DataFrame:
-        return curves.gdp_calendar(self.gdp_fiscal)
+        return self._cut(curves.gdp_calendar(self.gdp_fiscal))
 
     @cached_property
     def frame_gdp(self) -> DataFrame:
@@ -191,7 +206,7 @@ class DebtModel:
 
     @cached_property
     def other_interest(self) -> DataFrame:
-        return flows.other_interest_monthly(self.norm, self.spine, self.schedules, self.schedule_fill, self.frame_gdp)
+        return self._cut(flows.other_interest_monthly(self.norm, self.spine, self.schedules, self.schedule_fill, self.frame_gdp))
 
     @cached_property
     def revenue_scheduled(self) -> DataFrame:
@@ -203,13 +218,13 @@ class DebtModel:
 
     @cached_property
     def net_deficit(self) -> DataFrame:
-        return flows.net_deficit_monthly(self.primary_deficit, self.revenue_indexed, self.revenue_scheduled)
+        return self._cut(flows.net_deficit_monthly(self.primary_deficit, self.revenue_indexed, self.revenue_scheduled))
 
     # Calibration ------------------------------------------------------------
 
     @cached_property
     def rescale(self) -> DataFrame:
-        return calibration.calibration_rescale(self.norm, self.fy_totals, self.stocks, self.target_rate)
+        return self._cut(calibration.calibration_rescale(self.norm, self.fy_totals, self.stocks, self.target_rate))
 
     @cached_property
     def scaled_stocks(self) -> DataFrame:
@@ -217,11 +232,11 @@ class DebtModel:
 
     @cached_property
     def opening_balances(self) -> DataFrame:
-        return calibration.opening_balances(self.rescale, self.stocks)
+        return self._cut(calibration.opening_balances(self.rescale, self.stocks))
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return calibration.calibration_matrix(self.norm, self.rescale, self.marketable_interest, self.stocks)
+        return self._cut(calibration.calibration_matrix(self.norm, self.rescale, self.marketable_interest, self.stocks))
 
     @cached_property
     def matrix_check(self) -> DataFrame:
@@ -229,7 +244,7 @@ class DebtModel:
 
     @cached_property
     def fit(self) -> DataFrame:
-        return calibration.fit_issuance_shares(self.matrix)
+        return self._cut(calibration.fit_issuance_shares(self.matrix))
 
     @cached_property
     def fitted_share_check(self) -> DataFrame:
@@ -243,4 +258,4 @@ class DebtModel:
         drivers = rollforward.constant_drivers(
             self.norm, self.spine, self.rates_constant, self.shares_fixed, self.net_deficit, self.other_interest
         )
-        return rollforward.roll_forward(drivers, self.opening_balances)
+        return self._cut(rollforward.roll_forward(drivers, self.opening_balances))

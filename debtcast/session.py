@@ -13,9 +13,11 @@ import os
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "debtcast") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "debtcast", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session with adaptive execution, UTC time and the web UI off."""
-    return (
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -25,8 +27,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "debtc
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
