@@ -58,7 +58,7 @@ def eligible_securities(raw: DataFrame) -> DataFrame:
     )
 
 
-def _preference(prefix: str = "") -> F.Column:
+def preference_key(prefix: str = "") -> F.Column:
     """Ordering key of a restated row: the greatest key is kept."""
     return F.struct(
         F.col("issue_date").isNull().alias("k1"),
@@ -78,7 +78,7 @@ def securities_detail(raw: DataFrame) -> DataFrame:
     rows = eligible_securities(raw)
     payload = [c for c in DETAIL_COLUMNS if c not in DEDUP_KEY]
     best = rows.groupBy(*DEDUP_KEY).agg(
-        F.max(F.struct(_preference().alias("pref"), *[F.col(c) for c in payload])).alias("best")
+        F.max(F.struct(preference_key().alias("pref"), *[F.col(c) for c in payload])).alias("best")
     )
     out = best.select(*DEDUP_KEY, *[F.col(f"best.{c}").alias(c) for c in payload])
     return out.select(*DETAIL_COLUMNS, security_bucket(F.col("security_class")).alias("bucket"))
@@ -138,7 +138,7 @@ def dedup_dropped(raw: DataFrame) -> DataFrame:
     """
     rows = eligible_securities(raw)
     w = Window.partitionBy(*DEDUP_KEY).orderBy(F.col("_pref").desc())
-    ranked = rows.withColumn("_pref", _preference()).withColumn("_rank", F.row_number().over(w))
+    ranked = rows.withColumn("_pref", preference_key()).withColumn("_rank", F.row_number().over(w))
     kept = ranked.where(F.col("_rank") == 1).select(
         *DEDUP_KEY,
         F.col("issue_date").alias("kept_issue_date"),
