@@ -1,14 +1,17 @@
 """Reference SQL of the jobs whose result plain SQL can state.
 
-Each ``<job>.sql`` file beside the operator modules computes the job's
-result in DuckDB over views named like the input tables. Tests compare the
-Spark jobs with them on small table sets.
+Each ``<job>.sql`` file beside the operator modules, and each entry of
+``assumption_sql.REFERENCE_SQL``, computes the job's result in DuckDB over
+views named like the input tables. Tests compare the Spark jobs with them
+on small table sets.
 """
 
 from __future__ import annotations
 
 import os
 
+from debtcast.operators.assumption_sql import REFERENCE_SQL
+
 _HERE = os.path.dirname(__file__)
 
 
@@ -19,4 +22,5 @@ def reference_sql() -> dict[str, str]:
         if name.endswith(".sql"):
             with open(os.path.join(_HERE, name), encoding="utf-8") as f:
                 out[name[:-4]] = f.read()
-    return out
+    out.update(REFERENCE_SQL)
+    return dict(sorted(out.items()))
