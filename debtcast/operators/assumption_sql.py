@@ -114,11 +114,11 @@ _FILL_BASE = f"""{_NORM}, {_SPINE_OF.format(name="valid", source="norm")}, given
 
 
 def _filled(series: str, scenario: str, year: str) -> str:
-    """The filled value of ``series`` for a scenario and year: latest given at or before, else the first."""
+    """The filled value of a series (SQL text) for a scenario and year: latest given at or before, else the first."""
     return f"""coalesce(
-        (SELECT g.value FROM given g WHERE g.scenario_id = {scenario} AND g.series = '{series}' AND g.year <= {year}
+        (SELECT g.value FROM given g WHERE g.scenario_id = {scenario} AND g.series = {series} AND g.year <= {year}
          ORDER BY g.year DESC LIMIT 1),
-        (SELECT g.value FROM given g WHERE g.scenario_id = {scenario} AND g.series = '{series}'
+        (SELECT g.value FROM given g WHERE g.scenario_id = {scenario} AND g.series = {series}
          ORDER BY g.year LIMIT 1))"""
 
 
@@ -130,7 +130,7 @@ _GDP_FISCAL = f"""{_FILL_BASE}, gdp_years AS (
         FROM spine_valid GROUP BY scenario_id
     ) USING (scenario_id)
 ), growth AS (
-    SELECT scenario_id, fiscal_year AS k, {_filled("gdp_growth", "y.scenario_id", "y.fiscal_year")} AS g
+    SELECT scenario_id, fiscal_year AS k, {_filled("'gdp_growth'", "y.scenario_id", "y.fiscal_year")} AS g
     FROM gdp_years y
 ), gdp_fiscal AS (
     SELECT y.scenario_id, y.fiscal_year,
