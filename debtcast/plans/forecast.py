@@ -149,13 +149,15 @@ def _written_scenarios(spark: SparkSession, trace_path: str) -> DataFrame | None
         return None
 
 
-def run_forecast(spark: SparkSession, tables_dir: str, out_dir: str, chunks: int = 4) -> dict[str, str]:
+def run_forecast(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Run the whole forecast from the raw tables and write the trace partitioned by scenario.
 
-    Writes ``drivers`` (lineage cut), ``trace`` (Parquet, one folder per
-    scenario) and ``skipped`` (scenario and reason). Safe to rerun after a
-    stop: scenarios whose partition exists are not recomputed or rewritten.
-    Returns the paths written.
+    Writes ``drivers`` and ``opening`` (lineage cuts), ``trace`` (Parquet,
+    one folder per scenario) and ``skipped`` (scenario and reason). Each
+    scenario's months are folded in one task, so its trace folder is written
+    whole by that task. Safe to rerun after a stop: scenarios whose folder
+    exists are left out of the rerun, so nothing is written twice. Returns
+    the paths written.
     """
     model = DebtModel(spark, tables_dir)
     policy = policy_resolution(model)
@@ -163,15 +165,13 @@ def run_forecast(spark: SparkSession, tables_dir: str, out_dir: str, chunks: int
     write_parquet(skipped_scenarios(model, policy), paths["skipped"])
     write_parquet(forecast_drivers(model, policy), paths["drivers"])
     write_parquet(model.opening_balances, paths["opening"])
-    drivers = spark.read.parquet(paths["drivers"])
+    todo = spark.read.parquet(paths["drivers"])
     opening = spark.read.parquet(paths["opening"])
-    for chunk in range(chunks):
-        todo = drivers.where(F.pmod(F.hash("scenario_id"), F.lit(chunks)) == chunk)
-        done = _written_scenarios(spark, paths["trace"])
-        if done is not None:
-            todo = todo.join(done, "scenario_id", "left_anti")
-        trace = rollforward.roll_forward(todo, opening, extra=FLOW_EXTRA)
-        trace.write.mode("append").partitionBy("scenario_id").parquet(paths["trace"])
+    done = _written_scenarios(spark, paths["trace"])
+    if done is not None:
+        todo = todo.join(done, "scenario_id", "left_anti")
+    trace = rollforward.roll_forward(todo, opening, extra=FLOW_EXTRA)
+    trace.write.mode("append").partitionBy("scenario_id").parquet(paths["trace"])
     return paths
 
 
