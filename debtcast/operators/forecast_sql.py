@@ -7,7 +7,7 @@ independent statement of the same recurrence the Spark job folds.
 
 from __future__ import annotations
 
-from debtcast.operators.assumption_sql import _GDP_FISCAL, _HISTORY, _filled
+from debtcast.operators.assumption_sql import _FILL_BASE, _GDP_FISCAL, _HISTORY, _NORM, _SHARES_OK, _SPINE_OF, _filled
 
 _FY = "(year({d}) + CASE WHEN month({d}) >= 10 THEN 1 ELSE 0 END)"
 
@@ -255,3 +255,199 @@ REFERENCE_SQL = {
     "effective_rate_forecast_fy": EFFECTIVE_RATE_FORECAST_FY,
     "interest_bridge": INTEREST_BRIDGE,
 }
+
+# History and forecast per frame year, for the splice and breakdown reports.
+_SPLICE = f"""{_TRACE}, cy_totals AS (
+    SELECT portfolio_id, year(date) AS calendar_year, coalesce(sum(interest), 0.0) AS interest
+    FROM monthly GROUP BY ALL
+), hist AS (
+    SELECT portfolio_id, 'FY' AS frame, CAST(fiscal_year AS INTEGER) AS year, interest FROM fy_totals
+    UNION ALL
+    SELECT portfolio_id, 'CY' AS frame, CAST(calendar_year AS INTEGER) AS year, interest FROM cy_totals
+), traced AS (
+    SELECT DISTINCT t.scenario_id, n.portfolio_id, n.anchor_month FROM trace t JOIN norm n USING (scenario_id)
+), frames AS (
+    SELECT x.*, f.frame,
+        CAST(CASE WHEN f.frame = 'FY' THEN {_FY.format(d="x.anchor_month")} ELSE year(x.anchor_month) END AS INTEGER)
+            AS anchor_year
+    FROM traced x CROSS JOIN (VALUES ('FY'), ('CY')) f(frame)
+), fwd AS (
+    SELECT t.scenario_id, f.frame,
+        CAST(CASE WHEN f.frame = 'FY' THEN {_FY.format(d="t.date")} ELSE year(t.date) END AS INTEGER) AS year,
+        sum(t.interest_total + t.other_interest) AS interest
+    FROM trace t CROSS JOIN (VALUES ('FY'), ('CY')) f(frame) GROUP BY ALL
+), years AS (
+    SELECT f.scenario_id, f.frame, h.year FROM frames f JOIN hist h ON h.portfolio_id = f.portfolio_id AND h.frame = f.frame
+    UNION
+    SELECT scenario_id, frame, year FROM fwd
+), splice AS (
+    SELECT y.scenario_id, y.frame, y.year, f.anchor_year,
+        CASE WHEN y.year < f.anchor_year THEN h.interest END AS historical,
+        CASE WHEN y.year < f.anchor_year THEN NULL
+             WHEN y.year = f.anchor_year THEN coalesce(w.interest, 0.0) + coalesce(h.interest, 0.0)
+             ELSE w.interest END AS forward
+    FROM years y
+    JOIN frames f ON f.scenario_id = y.scenario_id AND f.frame = y.frame
+    LEFT JOIN hist h ON h.portfolio_id = f.portfolio_id AND h.frame = y.frame AND h.year = y.year
+    LEFT JOIN fwd w ON w.scenario_id = y.scenario_id AND w.frame = y.frame AND w.year = y.year
+), hist_monthly AS (
+    SELECT portfolio_id, date, sum(interest) AS interest FROM monthly GROUP BY ALL
+), breakdown_months AS (
+    SELECT f.scenario_id, f.frame, h.date, h.interest AS interest_historical, 0.0::DOUBLE AS interest_forward
+    FROM frames f JOIN hist_monthly h ON h.portfolio_id = f.portfolio_id AND h.date < f.anchor_month
+    UNION ALL
+    SELECT f.scenario_id, f.frame, t.date, 0.0::DOUBLE AS interest_historical, t.interest_total + t.other_interest AS interest_forward
+    FROM frames f JOIN trace t ON t.scenario_id = f.scenario_id AND t.date >= f.anchor_month
+)"""
+
+SPLICE_ANNUAL = f"""WITH RECURSIVE {_SPLICE}
+SELECT scenario_id, frame, year, anchor_year, historical, forward FROM splice"""
+
+BREAKDOWN_ANNUAL = f"""WITH RECURSIVE {_SPLICE}
+SELECT s.scenario_id, s.frame, s.year, g.gdp,
+    s.historical AS interest_historical, s.forward AS interest_forward,
+    coalesce(s.historical, 0.0) + coalesce(s.forward, 0.0) AS interest_total,
+    CASE WHEN g.gdp <> 0 THEN s.historical / g.gdp END AS historical_pct_gdp,
+    CASE WHEN g.gdp <> 0 THEN s.forward / g.gdp END AS forward_pct_gdp,
+    CASE WHEN g.gdp <> 0 THEN (coalesce(s.historical, 0.0) + coalesce(s.forward, 0.0)) / g.gdp END AS total_pct_gdp
+FROM splice s LEFT JOIN frame_gdp g ON g.scenario_id = s.scenario_id AND g.frame = s.frame AND g.year = s.year"""
+
+BREAKDOWN_MONTHLY = f"""WITH RECURSIVE {_SPLICE}, keyed AS (
+    SELECT *, interest_historical + interest_forward AS interest_total,
+        CAST(CASE WHEN frame = 'FY' THEN {_FY.format(d="date")} ELSE year(date) END AS INTEGER) AS year
+    FROM breakdown_months
+)
+SELECT k.scenario_id, k.frame, k.date, g.gdp, k.interest_historical, k.interest_forward, k.interest_total,
+    CASE WHEN g.gdp <> 0 THEN k.interest_historical / g.gdp END AS historical_pct_gdp,
+    CASE WHEN g.gdp <> 0 THEN k.interest_forward / g.gdp END AS forward_pct_gdp,
+    CASE WHEN g.gdp <> 0 THEN k.interest_total / g.gdp END AS total_pct_gdp
+FROM keyed k LEFT JOIN frame_gdp g ON g.scenario_id = k.scenario_id AND g.frame = k.frame AND g.year = k.year"""
+
+SCENARIO_INTEREST_SPREAD = f"""WITH RECURSIVE {_TRACE}, fy AS (
+    SELECT t.scenario_id, n.portfolio_id, CAST({_FY.format(d="t.date")} AS INTEGER) AS year,
+        sum(t.interest_total + t.other_interest) AS interest
+    FROM trace t JOIN norm n USING (scenario_id) GROUP BY ALL
+)
+SELECT portfolio_id, year, count(*) AS scenarios, min(interest) AS min_interest, max(interest) AS max_interest,
+    max(interest) - min(interest) AS spread,
+    arg_min(scenario_id, (interest, scenario_id)) AS low_scenario_id,
+    arg_min(scenario_id, (-interest, scenario_id)) AS high_scenario_id
+FROM fy GROUP BY ALL"""
+
+SPLICE_CONTINUITY_CHECK = f"""WITH RECURSIVE {_TRACE}, near AS (
+    SELECT t.scenario_id, t.date, t.interest_total + t.other_interest AS t
+    FROM trace t JOIN norm n USING (scenario_id)
+    WHERE t.date BETWEEN CAST(n.anchor_month - INTERVAL 6 MONTH AS DATE) AND CAST(n.anchor_month + INTERVAL 6 MONTH AS DATE)
+), pairs AS (
+    SELECT scenario_id, lag(t) OVER (PARTITION BY scenario_id ORDER BY date) AS a, t AS b,
+        lag(date) OVER (PARTITION BY scenario_id ORDER BY date) AS prev
+    FROM near
+), considered AS (
+    SELECT scenario_id, a, b, CASE WHEN a <> 0 THEN abs(b / a - 1) END AS change
+    FROM pairs WHERE prev IS NOT NULL AND NOT (a = 0 AND b = 0)
+), agg AS (
+    SELECT scenario_id, count(*) AS pairs, max(change) AS max_change,
+        count(*) FILTER (WHERE (a = 0 AND b <> 0) OR change > 1) AS n_fail
+    FROM considered GROUP BY scenario_id
+)
+SELECT n.scenario_id, coalesce(a.pairs, 0) AS pairs, a.max_change, coalesce(a.n_fail, 0) = 0 AS passed
+FROM norm n LEFT JOIN agg a USING (scenario_id)"""
+
+OPENING_MIX = f"""WITH {_NORM}, {_HISTORY}, latest AS (
+    SELECT n.scenario_id, s.stock_short, s.stock_nb, s.stock_tips, s.stock_short + s.stock_nb + s.stock_tips AS total
+    FROM norm n JOIN stocks s ON s.portfolio_id = n.portfolio_id
+    WHERE s.record_date = (SELECT max(x.record_date) FROM stocks x WHERE x.portfolio_id = n.portfolio_id)
+)
+SELECT scenario_id,
+    CASE WHEN total > 0 THEN stock_short / total ELSE 0.2::DOUBLE END AS share_short,
+    CASE WHEN total > 0 THEN stock_nb / total ELSE 0.7::DOUBLE END AS share_nb,
+    CASE WHEN total > 0 THEN stock_tips / total ELSE 0.1::DOUBLE END AS share_tips
+FROM latest"""
+
+_MATRIX = f"""{_TRACE}, marketable AS (
+    SELECT portfolio_id, date, sum(interest) AS y FROM monthly WHERE category IN ('SHORT', 'NB', 'TIPS') GROUP BY ALL
+), matched_x AS (
+    SELECT m.portfolio_id, m.date, m.y, s.stock_short, s.stock_nb, s.stock_tips,
+        row_number() OVER (PARTITION BY m.portfolio_id ORDER BY m.date DESC) AS rn
+    FROM marketable m JOIN stocks s
+      ON s.portfolio_id = m.portfolio_id AND CAST(date_trunc('month', s.record_date) AS DATE) = m.date
+), matrix AS (
+    SELECT n.scenario_id, x.date, x.y,
+        x.stock_short * r.factor * n.rate_short / 12 AS x_short,
+        x.stock_nb * r.factor * n.rate_nb / 12 AS x_nb,
+        x.stock_tips * r.factor * n.rate_tips / 12 AS x_tips
+    FROM norm n
+    JOIN rescale r ON r.scenario_id = n.scenario_id AND r.factor IS NOT NULL
+    JOIN matched_x x ON x.portfolio_id = n.portfolio_id AND x.rn <= 48
+    WHERE n.rate_short IS NOT NULL AND n.rate_nb IS NOT NULL AND n.rate_tips IS NOT NULL
+)"""
+
+CALIBRATION_MATRIX = f"""WITH RECURSIVE {_MATRIX}
+SELECT scenario_id, date, y, x_short, x_nb, x_tips FROM matrix"""
+
+CALIBRATION_MATRIX_CHECK = f"""WITH RECURSIVE {_MATRIX}, agg AS (
+    SELECT scenario_id, count(*) AS rows,
+        bool_and(coalesce(isfinite(y) AND isfinite(x_short) AND isfinite(x_nb) AND isfinite(x_tips), FALSE)) AS finite,
+        var_samp(x_nb) AS nb_variance
+    FROM matrix GROUP BY scenario_id
+)
+SELECT n.scenario_id, coalesce(a.rows, 0) AS rows, coalesce(a.finite, TRUE) AS finite, a.nb_variance,
+    coalesce(a.rows, 0) > 0 AND coalesce(a.finite, TRUE) AND coalesce(a.nb_variance > 0, FALSE) AS passed
+FROM norm n LEFT JOIN agg a USING (scenario_id)
+WHERE n.rate_short IS NOT NULL AND n.rate_nb IS NOT NULL AND n.rate_tips IS NOT NULL"""
+
+RATES_FISCAL_MONTHLY = f"""WITH {_FILL_BASE}, rated AS (
+    SELECT scenario_id FROM given WHERE series IN ('rate_short', 'rate_nb', 'rate_tips')
+    GROUP BY scenario_id HAVING count(DISTINCT series) = 3
+), spine_fy AS (
+    SELECT s.scenario_id, s.date, CAST({_FY.format(d="s.date")} AS INTEGER) AS f
+    FROM spine_valid s JOIN rated USING (scenario_id)
+)
+SELECT s.scenario_id, s.date,
+    {{rate_short}} AS short, {{rate_nb}} AS nb, {{rate_tips}} AS tips
+FROM spine_fy s"""
+
+_RATE_AT = """coalesce(
+        (SELECT g.value FROM given g WHERE g.scenario_id = s.scenario_id AND g.series = '{b}' AND g.year = s.f),
+        CASE WHEN s.f < (SELECT min(g.year) FROM given g WHERE g.scenario_id = s.scenario_id AND g.series = '{b}')
+            THEN (SELECT g.value FROM given g WHERE g.scenario_id = s.scenario_id AND g.series = '{b}' ORDER BY g.year LIMIT 1)
+            ELSE (SELECT g.value FROM given g WHERE g.scenario_id = s.scenario_id AND g.series = '{b}'
+                  ORDER BY g.year DESC LIMIT 1) END)"""
+
+RATES_FISCAL_MONTHLY = RATES_FISCAL_MONTHLY.format(
+    rate_short=_RATE_AT.format(b="rate_short"), rate_nb=_RATE_AT.format(b="rate_nb"), rate_tips=_RATE_AT.format(b="rate_tips")
+)
+
+SHARES_PIECEWISE_MONTHLY = f"""WITH {_NORM}, {_SPINE_OF.format(name="valid", source="norm")}, seg AS (
+    SELECT scenario_id, CAST(date_trunc('month', segment_start) AS DATE) AS start, input_order, short, nb, tips,
+        {_SHARES_OK.format(s="short", n="nb", t="tips")} AS ok
+    FROM share_segments
+), usable AS (
+    SELECT scenario_id FROM seg GROUP BY scenario_id HAVING bool_and(ok)
+)
+SELECT s.scenario_id, s.date,
+    coalesce(
+        (SELECT g.short FROM seg g WHERE g.scenario_id = s.scenario_id AND g.start <= s.date ORDER BY g.start DESC, g.input_order DESC LIMIT 1),
+        (SELECT g.short FROM seg g WHERE g.scenario_id = s.scenario_id ORDER BY g.start, g.input_order LIMIT 1)) AS short,
+    coalesce(
+        (SELECT g.nb FROM seg g WHERE g.scenario_id = s.scenario_id AND g.start <= s.date ORDER BY g.start DESC, g.input_order DESC LIMIT 1),
+        (SELECT g.nb FROM seg g WHERE g.scenario_id = s.scenario_id ORDER BY g.start, g.input_order LIMIT 1)) AS nb,
+    coalesce(
+        (SELECT g.tips FROM seg g WHERE g.scenario_id = s.scenario_id AND g.start <= s.date ORDER BY g.start DESC, g.input_order DESC LIMIT 1),
+        (SELECT g.tips FROM seg g WHERE g.scenario_id = s.scenario_id ORDER BY g.start, g.input_order LIMIT 1)) AS tips
+FROM spine_valid s JOIN usable USING (scenario_id)"""
+
+REFERENCE_SQL.update(
+    {
+        "splice_annual": SPLICE_ANNUAL,
+        "breakdown_annual": BREAKDOWN_ANNUAL,
+        "breakdown_monthly": BREAKDOWN_MONTHLY,
+        "scenario_interest_spread": SCENARIO_INTEREST_SPREAD,
+        "splice_continuity_check": SPLICE_CONTINUITY_CHECK,
+        "opening_mix": OPENING_MIX,
+        "calibration_matrix": CALIBRATION_MATRIX,
+        "calibration_matrix_check": CALIBRATION_MATRIX_CHECK,
+        "rates_fiscal_monthly": RATES_FISCAL_MONTHLY,
+        "shares_piecewise_monthly": SHARES_PIECEWISE_MONTHLY,
+    }
+)

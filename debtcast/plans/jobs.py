@@ -115,7 +115,7 @@ def shares_transition_monthly(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def inflation_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative inflation factors for indexed revenue."""
-    return _m(spark, tables_dir).inflation_factors
+    return _m(spark, tables_dir).inflation_factors.select("scenario_id", "year", "factor")
 
 
 def inflation_index_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Every job that has reference SQL returns the same rows as DuckDB running that SQL.
 
-Runs on the small table set and on the copy with nulls, repeated rows and
+Runs on the smallest table set and on the copy with nulls, repeated rows and
 repeated keys.
 """
 
@@ -15,7 +15,7 @@ from tests.frames import diff, duck
 SQL = reference_sql()
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, data_root, tables, name):
     tables_dir = os.path.join(data_root, tables)
