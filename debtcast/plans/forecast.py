@@ -14,12 +14,12 @@ A scenario with no rate source, no target or no opening balances is skipped
 and reported with the reason.
 
 ``run_forecast`` writes the trace as Parquet partitioned by scenario. It
-first writes the drivers (one row per scenario and month) so the roll-forward
-stages start from a table instead of the whole upstream lineage, then rolls
-scenarios forward in hash chunks, each a separate job. Before each chunk it
-reads which scenario partitions already exist (partition directories appear
-only when a job commits), so a rerun after a stop continues where it ended
-and never writes a scenario twice.
+first writes the drivers (one row per scenario and month) and the opening
+balances, so the roll-forward starts from written tables instead of the
+whole upstream lineage. Each scenario is folded in one task, which writes
+its partition whole; partition directories appear only when the job
+commits, so a rerun after a stop skips the scenarios already written and
+never writes one twice.
 """
 
 from __future__ import annotations
