@@ -89,15 +89,15 @@ class DebtModel:
 
     @cached_property
     def fy_totals(self) -> DataFrame:
-        return self._cut(interest_ledger.interest_totals(self.monthly_interest, "fiscal_year"))
+        return interest_ledger.interest_totals(self.monthly_interest, "fiscal_year")
 
     @cached_property
     def cy_totals(self) -> DataFrame:
-        return self._cut(interest_ledger.interest_totals(self.monthly_interest, "calendar_year"))
+        return interest_ledger.interest_totals(self.monthly_interest, "calendar_year")
 
     @cached_property
     def interest_by_bucket(self) -> DataFrame:
-        return self._cut(interest_ledger.interest_by_bucket(self.monthly_interest))
+        return interest_ledger.interest_by_bucket(self.monthly_interest)
 
     @cached_property
     def marketable_interest(self) -> DataFrame:
@@ -122,7 +122,7 @@ class DebtModel:
 
     @cached_property
     def validation(self) -> DataFrame:
-        return self._cut(assumptions.scenario_validation(self.scenarios, self.schedules))
+        return assumptions.scenario_validation(self.scenarios, self.schedules)
 
     @cached_property
     def norm(self) -> DataFrame:
@@ -218,7 +218,7 @@ class DebtModel:
 
     @cached_property
     def net_deficit(self) -> DataFrame:
-        return self._cut(flows.net_deficit_monthly(self.primary_deficit, self.revenue_indexed, self.revenue_scheduled))
+        return flows.net_deficit_monthly(self.primary_deficit, self.revenue_indexed, self.revenue_scheduled)
 
     # Calibration ------------------------------------------------------------
 

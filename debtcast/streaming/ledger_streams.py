@@ -228,3 +228,63 @@ def current_stocks(spark: SparkSession, table_dir: str) -> DataFrame:
         F.max_by(F.struct(*STOCK_VALUES, "deleted"), F.col(BATCH)).alias("s")
     )
     return latest.where(~F.col("s.deleted")).select(*STOCK_KEY, *[F.col(f"s.{c}").alias(c) for c in STOCK_VALUES])
+
+
+# Restated securities ---------------------------------------------------------
+
+RESTATED_COLUMNS = (
+    "portfolio_id",
+    "record_date",
+    "security_type",
+    "security_class",
+    "security_id",
+    "issue_date",
+    "maturity_date",
+    "outstanding",
+    "received_at",
+)
+
+
+def _latest_delivery(rows: DataFrame) -> DataFrame:
+    """Per portfolio, snapshot and security the row delivered last.
+
+    Latest is the greatest ``received_at``; ties go to the larger amount
+    text, then the larger issue date, maturity date, class and type (nulls
+    lowest). Rows without a real security id are not applied.
+    """
+    return securities.restatement_upsert(rows)
+
+
+def merge_restatement_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Merge one delivery micro-batch into the current securities table (by key, latest delivery wins)."""
+    _write_batch(_latest_delivery(batch.select(*RESTATED_COLUMNS)), table_dir, batch_id)
+
+
+def start_restatement_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    table_dir: str,
+    progress_dir: str,
+    trigger: dict | None = None,
+    files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start merging securities deliveries into a current table in ``table_dir`` (see ``start_interest_stream``).
+
+    Each micro-batch stores its latest row per key; because the kept row is
+    the maximum of one ordering over every delivery, the current table does
+    not depend on the order or grouping of deliveries, and a replayed batch
+    rewrites only its own partition.
+    """
+    deliveries = read_deliveries(spark, landing_dir, "securities_outstanding", files_per_trigger)
+    writer = (
+        deliveries.writeStream.foreachBatch(lambda df, batch_id: merge_restatement_batch(df, batch_id, table_dir))
+        .option("checkpointLocation", progress_dir)
+        .queryName("securities_restatement_upsert")
+    )
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def current_securities(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current securities table: one row per portfolio, snapshot and security."""
+    schema = T.StructType([f for f in SCHEMAS["securities_outstanding"].fields] + [T.StructField(BATCH, T.LongType())])
+    return _latest_delivery(_read_log(spark, table_dir, schema).drop(BATCH))
