@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from debtcast.functions.calendar import month_start
 from debtcast.functions.values import is_finite
@@ -49,7 +50,10 @@ def latest_export(spark: SparkSession, pattern: str) -> str:
     Lists file metadata only (``binaryFile`` with the content column pruned),
     and picks the top one on the cluster; raises when nothing matches.
     """
-    listing = spark.read.format("binaryFile").load(pattern).select("path", "modificationTime")
+    try:
+        listing = spark.read.format("binaryFile").load(pattern).select("path", "modificationTime")
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no export matches {pattern}") from err
     ranked = listing.withColumn("is_csv", F.lower(F.col("path")).endswith(".csv"))
     top = ranked.orderBy(F.desc("is_csv"), F.desc("modificationTime"), F.desc("path")).limit(1)
     rows = top.collect()
