@@ -451,3 +451,175 @@ REFERENCE_SQL.update(
         "shares_piecewise_monthly": SHARES_PIECEWISE_MONTHLY,
     }
 )
+
+
+RATES_PATH_MONTHLY = f"""WITH {_NORM}, {_SPINE_OF.format(name="valid", source="norm")}, path AS (
+    SELECT scenario_id, CAST(date_trunc('month', rate_date) AS DATE) AS month, short, nb, tips,
+        coalesce(isfinite(short) AND isfinite(nb) AND isfinite(tips), FALSE) AS ok
+    FROM rate_paths
+), usable AS (
+    SELECT p.scenario_id FROM path p JOIN norm USING (scenario_id)
+    GROUP BY p.scenario_id
+    HAVING bool_and(p.ok) AND count(*) = count(DISTINCT p.month)
+       AND NOT EXISTS (SELECT 1 FROM spine_valid s WHERE s.scenario_id = p.scenario_id
+                       AND s.date NOT IN (SELECT q.month FROM path q WHERE q.scenario_id = p.scenario_id))
+)
+SELECT s.scenario_id, s.date, p.short, p.nb, p.tips
+FROM spine_valid s JOIN usable USING (scenario_id)
+JOIN path p ON p.scenario_id = s.scenario_id AND p.month = s.date"""
+
+SHARES_TRANSITION_MONTHLY = f"""WITH {_NORM}, {_SPINE_OF.format(name="valid", source="norm")}, {_HISTORY}, start AS (
+    SELECT n.scenario_id,
+        CASE WHEN t > 0 THEN s.stock_short / t ELSE 0.2::DOUBLE END AS a_short,
+        CASE WHEN t > 0 THEN s.stock_nb / t ELSE 0.7::DOUBLE END AS a_nb,
+        CASE WHEN t > 0 THEN s.stock_tips / t ELSE 0.1::DOUBLE END AS a_tips
+    FROM norm n JOIN (SELECT *, stock_short + stock_nb + stock_tips AS t FROM stocks) s ON s.portfolio_id = n.portfolio_id
+    WHERE s.record_date = (SELECT max(x.record_date) FROM stocks x WHERE x.portfolio_id = n.portfolio_id)
+), raw AS (
+    SELECT sp.scenario_id, sp.date, sp.m,
+        least(sp.m / n.transition_months, 1.0) AS alpha, st.a_short, st.a_nb, st.a_tips,
+        n.share_short, n.share_nb, n.share_tips
+    FROM spine_valid sp JOIN norm n USING (scenario_id) JOIN start st USING (scenario_id)
+    WHERE n.share_short IS NOT NULL AND n.share_nb IS NOT NULL AND n.share_tips IS NOT NULL
+), mixed AS (
+    SELECT scenario_id, date, m,
+        (1 - alpha) * a_short + alpha * share_short AS r_short,
+        (1 - alpha) * a_nb + alpha * share_nb AS r_nb,
+        (1 - alpha) * a_tips + alpha * share_tips AS r_tips
+    FROM raw
+)
+SELECT scenario_id, date, m,
+    CASE WHEN r_short + r_nb + r_tips > 0 THEN r_short / (r_short + r_nb + r_tips) ELSE 0.2::DOUBLE END AS short,
+    CASE WHEN r_short + r_nb + r_tips > 0 THEN r_nb / (r_short + r_nb + r_tips) ELSE 0.7::DOUBLE END AS nb,
+    CASE WHEN r_short + r_nb + r_tips > 0 THEN r_tips / (r_short + r_nb + r_tips) ELSE 0.1::DOUBLE END AS tips
+FROM mixed"""
+
+_INFLATION = f"""{_FILL_BASE}, infl AS (
+    SELECT scenario_id, revenue_anchor_year AS a, revenue_anchor_amount AS amount, revenue_index AS ix,
+        deficits_frame, revenue_mode
+    FROM norm
+    WHERE revenue_enabled AND revenue_anchor_year IS NOT NULL AND revenue_anchor_amount IS NOT NULL
+      AND revenue_index IS NOT NULL
+), infl_years AS (
+    SELECT i.scenario_id, CAST(unnest(range(min(year(s.date)), max(year(s.date)) + 2)) AS INTEGER) AS year
+    FROM infl i JOIN spine_valid s USING (scenario_id) GROUP BY i.scenario_id
+), needed_years AS (
+    SELECT DISTINCT i.scenario_id, CAST(year(s.date) AS INTEGER) AS year FROM infl i JOIN spine_valid s USING (scenario_id)
+    UNION
+    SELECT i.scenario_id, CAST(max(year(s.date)) + 1 AS INTEGER) FROM infl i JOIN spine_valid s USING (scenario_id)
+    GROUP BY i.scenario_id
+), l_years AS (
+    SELECT scenario_id, year AS k FROM needed_years
+    UNION
+    SELECT i.scenario_id, g.year FROM infl i JOIN given g ON g.scenario_id = i.scenario_id AND g.series = i.ix
+), l_rates AS (
+    SELECT l.scenario_id, l.k, coalesce({_filled("i.ix", "l.scenario_id", "l.k")}, 0.0) AS rate
+    FROM l_years l JOIN infl i USING (scenario_id)
+), factors AS (
+    SELECT y.scenario_id, y.year,
+        CASE WHEN i.ix NOT IN ('pce', 'cpi') OR y.year <= i.a THEN 1.0
+            ELSE coalesce((SELECT product(1 + r.rate / 100) FROM l_rates r
+                           WHERE r.scenario_id = y.scenario_id AND r.k > i.a AND r.k <= y.year), 1.0) END AS factor
+    FROM needed_years y JOIN infl i USING (scenario_id)
+)"""
+
+INFLATION_FACTORS = f"""WITH {_INFLATION}
+SELECT scenario_id, year, factor FROM factors"""
+
+INFLATION_INDEX_PREVIEW = f"""WITH {_INFLATION}
+SELECT f.scenario_id, i.deficits_frame AS frame, f.year AS year_key, i.revenue_mode AS mode, i.ix AS index,
+    i.a AS anchor_year, i.amount AS anchor_amount,
+    CASE i.ix WHEN 'pce' THEN 'PCE' WHEN 'cpi' THEN 'CPI' ELSE 'None' END AS inflation_source,
+    CASE WHEN i.ix IN ('pce', 'cpi') AND f.year > i.a THEN coalesce(
+        (SELECT max(g.value) FROM given g WHERE g.scenario_id = f.scenario_id AND g.series = i.ix AND g.year = f.year),
+        0.0) ELSE 0.0 END AS inflation_rate_pct,
+    f.factor AS cumulative_factor,
+    CASE WHEN f.year >= i.a THEN i.amount * f.factor ELSE i.amount END AS indexed_value_unit
+FROM factors f JOIN infl i USING (scenario_id)"""
+
+BRIDGE_CHECK = f"""{INTEREST_BRIDGE.replace(")\nSELECT scenario_id, fy_from, fy_from + 1 AS fy_to", "), bridge AS (\nSELECT scenario_id, fy_from, fy_from + 1 AS fy_to", 1)}
+), summed AS (
+    SELECT scenario_id, delta_interest,
+        stock_effect + rate_effect + mix_term_effect + tips_accretion + other_effect AS sum_effects,
+        coalesce(isfinite(delta_interest) AND isfinite(stock_effect) AND isfinite(rate_effect)
+            AND isfinite(mix_term_effect) AND isfinite(tips_accretion) AND isfinite(other_effect), FALSE) AS finite
+    FROM bridge
+)
+SELECT n.scenario_id, s.delta_interest, s.sum_effects,
+    coalesce(s.finite AND abs(s.sum_effects - s.delta_interest) <= greatest(1.0, 1e-3 * abs(s.delta_interest)), FALSE)
+        AS passed
+FROM norm n LEFT JOIN summed s USING (scenario_id)"""
+
+_HIST_STOCK_MONTHS = """hist_stock AS (
+    SELECT portfolio_id, CAST(date_trunc('month', record_date) AS DATE) AS date,
+        arg_max(stock_short, record_date) AS hs_short, arg_max(stock_nb, record_date) AS hs_nb,
+        arg_max(stock_tips, record_date) AS hs_tips
+    FROM stocks GROUP BY ALL
+)"""
+
+EFFECTIVE_RATES_MONTHLY = f"""WITH RECURSIVE {_SPLICE}, {_HIST_STOCK_MONTHS}, rows AS (
+    SELECT b.scenario_id, b.frame, b.date,
+        coalesce(CASE WHEN t.date IS NOT NULL AND b.date >= f.anchor_month THEN t.interest_short ELSE h.interest_short END, 0.0) AS i_short,
+        coalesce(CASE WHEN t.date IS NOT NULL AND b.date >= f.anchor_month THEN t.interest_nb ELSE h.interest_nb END, 0.0) AS i_nb,
+        coalesce(CASE WHEN t.date IS NOT NULL AND b.date >= f.anchor_month THEN t.interest_tips ELSE h.interest_tips END, 0.0) AS i_tips,
+        CASE WHEN b.date >= f.anchor_month THEN t.stock_short ELSE hs.hs_short END AS s_short,
+        CASE WHEN b.date >= f.anchor_month THEN t.stock_nb ELSE hs.hs_nb END AS s_nb,
+        CASE WHEN b.date >= f.anchor_month THEN t.stock_tips ELSE hs.hs_tips END AS s_tips
+    FROM breakdown_months b
+    JOIN frames f ON f.scenario_id = b.scenario_id AND f.frame = b.frame
+    LEFT JOIN trace t ON t.scenario_id = b.scenario_id AND t.date = b.date
+    LEFT JOIN by_bucket h ON h.portfolio_id = f.portfolio_id AND h.date = b.date
+    LEFT JOIN hist_stock hs ON hs.portfolio_id = f.portfolio_id AND hs.date = b.date
+)
+SELECT scenario_id, frame, date,
+    CASE WHEN s_short <> 0 THEN i_short / s_short END AS rate_short,
+    CASE WHEN s_nb <> 0 THEN i_nb / s_nb END AS rate_nb,
+    CASE WHEN s_tips <> 0 THEN i_tips / s_tips END AS rate_tips,
+    CASE WHEN s_short + s_nb + s_tips <> 0 THEN (i_short + i_nb + i_tips) / (s_short + s_nb + s_tips) END AS rate_total
+FROM rows"""
+
+EFFECTIVE_RATES_ANNUAL = f"""WITH RECURSIVE {_SPLICE}, {_HIST_STOCK_MONTHS}, month_set AS (
+    SELECT f.scenario_id, f.frame, f.portfolio_id, f.anchor_month, m.date
+    FROM frames f JOIN (SELECT portfolio_id, date FROM by_bucket UNION SELECT portfolio_id, date FROM hist_stock) m
+      ON m.portfolio_id = f.portfolio_id
+    UNION
+    SELECT f.scenario_id, f.frame, f.portfolio_id, f.anchor_month, t.date
+    FROM frames f JOIN trace t ON t.scenario_id = f.scenario_id
+), rows AS (
+    SELECT m.scenario_id, m.frame,
+        CAST(CASE WHEN m.frame = 'FY' THEN {_FY.format(d="m.date")} ELSE year(m.date) END AS INTEGER) AS year,
+        coalesce(CASE WHEN m.date < m.anchor_month THEN h.interest_short ELSE t.interest_short END, 0.0) AS i_short,
+        coalesce(CASE WHEN m.date < m.anchor_month THEN h.interest_nb ELSE t.interest_nb END, 0.0) AS i_nb,
+        coalesce(CASE WHEN m.date < m.anchor_month THEN h.interest_tips ELSE t.interest_tips END, 0.0) AS i_tips,
+        CASE WHEN t.date IS NOT NULL THEN t.stock_short ELSE hs.hs_short END AS s_short,
+        CASE WHEN t.date IS NOT NULL THEN t.stock_nb ELSE hs.hs_nb END AS s_nb,
+        CASE WHEN t.date IS NOT NULL THEN t.stock_tips ELSE hs.hs_tips END AS s_tips
+    FROM month_set m
+    LEFT JOIN trace t ON t.scenario_id = m.scenario_id AND t.date = m.date
+    LEFT JOIN by_bucket h ON h.portfolio_id = m.portfolio_id AND h.date = m.date
+    LEFT JOIN hist_stock hs ON hs.portfolio_id = m.portfolio_id AND hs.date = m.date
+), agg AS (
+    SELECT scenario_id, frame, year,
+        sum(i_short) AS i_short, sum(i_nb) AS i_nb, sum(i_tips) AS i_tips,
+        avg(s_short) AS ms_short, avg(s_nb) AS ms_nb, avg(s_tips) AS ms_tips,
+        avg(coalesce(s_short + s_nb + s_tips, 0.0)) AS ms_total
+    FROM rows GROUP BY ALL
+)
+SELECT scenario_id, frame, year,
+    CASE WHEN ms_short <> 0 THEN i_short / ms_short END AS eff_rate_short,
+    CASE WHEN ms_nb <> 0 THEN i_nb / ms_nb END AS eff_rate_nb,
+    CASE WHEN ms_tips <> 0 THEN i_tips / ms_tips END AS eff_rate_tips,
+    CASE WHEN ms_total <> 0 THEN (i_short + i_nb + i_tips) / ms_total END AS eff_rate_avg
+FROM agg"""
+
+REFERENCE_SQL.update(
+    {
+        "rates_path_monthly": RATES_PATH_MONTHLY,
+        "shares_transition_monthly": SHARES_TRANSITION_MONTHLY,
+        "inflation_factors": INFLATION_FACTORS,
+        "inflation_index_preview": INFLATION_INDEX_PREVIEW,
+        "bridge_check": BRIDGE_CHECK,
+        "effective_rates_monthly": EFFECTIVE_RATES_MONTHLY,
+        "effective_rates_annual": EFFECTIVE_RATES_ANNUAL,
+    }
+)

@@ -212,10 +212,11 @@ def breakdown_monthly(trace: DataFrame, norm: DataFrame, history_total: DataFram
 
 
 def _stock_months(stocks: DataFrame) -> DataFrame:
-    """History stocks per portfolio and month start."""
-    return stocks.groupBy("portfolio_id", month_start(F.col("record_date")).alias("date")).agg(
-        *[F.first(f"stock_{b}").alias(f"hs_{b}") for b in B3]
+    """History stocks per portfolio and month start (the month's latest snapshot)."""
+    latest = stocks.groupBy("portfolio_id", month_start(F.col("record_date")).alias("date")).agg(
+        F.max_by(F.struct(*[F.col(f"stock_{b}").alias(f"hs_{b}") for b in B3]), F.col("record_date")).alias("s")
     )
+    return latest.select("portfolio_id", "date", *[F.col(f"s.hs_{b}").alias(f"hs_{b}") for b in B3])
 
 
 def effective_rates_monthly(
