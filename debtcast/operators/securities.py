@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from debtcast.functions.calendar import arrived_late
 from debtcast.functions.classify import BUCKETS, security_bucket
 from debtcast.functions.values import contains_ci, is_null_like_id, is_plain_decimal
 
@@ -226,3 +227,42 @@ def restatement_upsert(raw: DataFrame) -> DataFrame:
         F.col("b.outstanding").alias("outstanding"),
         F.col("b.received_at").alias("received_at"),
     )
+
+
+def _zero(name: str) -> F.Column:
+    return F.coalesce(F.col(name), F.lit(0.0))
+
+
+def snapshot_late_arrival_impact(raw: DataFrame, days: int = 30) -> DataFrame:
+    """How much each snapshot's bucket stocks moved through rows delivered ``days`` or more late.
+
+    ``on_time`` stocks come from the cleaning applied to the rows loaded
+    before ``record_date + days`` only; ``final`` stocks from all rows. A
+    late restatement can replace an on-time row, so the revision is the
+    difference of the two cleaned results, not a sum of late rows. One row
+    per portfolio and snapshot that has marketable stock in either; a side
+    without stock counts as 0. ``late_rows`` counts the late rows that pass
+    the marketable, total, amount and identifier filters.
+    """
+    late = arrived_late(F.col("received_at"), F.col("record_date"), days)
+    on_time = outstanding_by_bucket(securities_detail(raw.where(~late)))
+    final = outstanding_by_bucket(securities_detail(raw))
+    late_rows = (
+        eligible_securities(raw.where(late)).groupBy("portfolio_id", "record_date").agg(F.count(F.lit(1)).alias("late_rows"))
+    )
+    key = ["portfolio_id", "record_date"]
+    t = (
+        final.select(*key, *[F.col(f"stock_{b.lower()}").alias(f"f_{b.lower()}") for b in BUCKETS])
+        .join(on_time.select(*key, *[F.col(f"stock_{b.lower()}").alias(f"o_{b.lower()}") for b in BUCKETS]), key, "full")
+        .join(late_rows, key, "left")
+    )
+    total_o = _zero("o_short") + _zero("o_nb") + _zero("o_tips")
+    total_f = _zero("f_short") + _zero("f_nb") + _zero("f_tips")
+    return t.select(
+        *key,
+        total_o.alias("stock_total_on_time"),
+        total_f.alias("stock_total_final"),
+        *[(_zero(f"f_{b}") - _zero(f"o_{b}")).alias(f"revision_{b}") for b in ("short", "nb", "tips")],
+        (total_f - total_o).alias("revision_total"),
+        F.coalesce(F.col("late_rows"), F.lit(0)).cast("long").alias("late_rows"),
+    )

@@ -378,6 +378,11 @@ def securities_restatement_upsert(spark: SparkSession, tables_dir: str) -> DataF
     return securities.restatement_upsert(_m(spark, tables_dir).securities_outstanding)
 
 
+def snapshot_late_arrival_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revision of each snapshot's bucket stocks through rows delivered 30 days or more late."""
+    return securities.snapshot_late_arrival_impact(_m(spark, tables_dir).securities_outstanding)
+
+
 def securities_ledger_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Defect counts of the securities export per portfolio."""
     return securities.securities_ledger_quality(_m(spark, tables_dir).securities_outstanding)
