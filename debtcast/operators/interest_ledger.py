@@ -60,25 +60,28 @@ def clean_interest_lines(raw: DataFrame) -> DataFrame:
 
 
 def interest_quarantine(raw: DataFrame) -> DataFrame:
-    """Rows the ingest drops or flags, one per raw row, with a reason.
-
-    Reasons: ``repeated_row`` (a further copy of an identical row),
-    ``null_record_date``, ``non_public`` (another expense category) and
-    ``bad_amount`` (kept line whose amount is not a plain decimal).
+    """Rows the ingest drops or flags, one per distinct raw row and reason, with how many raw rows it stands for.
+
+    Reasons: ``repeated_row`` (further copies of an identical row; ``copies``
+    is their number), ``null_record_date``, ``non_public`` (another expense
+    category) and ``bad_amount`` (kept line whose amount is not a plain
+    decimal). Identical rows are counted by one aggregation with map-side
+    combining, so a row delivered very many times costs one output row, not
+    one per copy.
     """
     cols = [c for c in RAW_COLUMNS if c in raw.columns]
-    counted = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    counted = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     reason = (
         F.when(F.col("record_date").isNull(), "null_record_date")
         .when(F.col("expense_category") != PUBLIC_ISSUES, "non_public")
         .when(~is_plain_decimal(F.col("amount")), "bad_amount")
     )
-    first = counted.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
-    repeats = counted.where(F.col("copies") > 1).select(
-        *cols,
-        F.lit("repeated_row").alias("reason"),
-        F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("_copy"),
-    ).drop("_copy")
+    first = counted.select(*cols, reason.alias("reason"), F.lit(1).cast("long").alias("copies")).where(
+        F.col("reason").isNotNull()
+    )
+    repeats = counted.where(F.col("_n") > 1).select(
+        *cols, F.lit("repeated_row").alias("reason"), (F.col("_n") - 1).alias("copies")
+    )
     return first.unionByName(repeats)
 
 

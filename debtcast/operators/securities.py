@@ -13,7 +13,7 @@ aggregation: no sort, and a hot portfolio is combined inside each task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtcast.functions.calendar import arrived_late
@@ -133,29 +133,33 @@ def security_class_buckets(raw: DataFrame) -> DataFrame:
 def dedup_dropped(raw: DataFrame) -> DataFrame:
     """Rows the per-security deduplication discards, beside the row it keeps.
 
-    This audit needs every row of a group, so it ranks with a window
-    partitioned by the full dedup key (portfolio, snapshot date, security);
-    a group is bounded by the restatements of one security in one snapshot.
+    The kept row of each (portfolio, snapshot date, security) is found by one
+    aggregation with map-side combining; every row then joins its group's
+    kept row, a join adaptive execution splits when one group is very large,
+    so no task has to hold a whole group. Rows that tie with the kept row in
+    every ordering column are identical copies: a row id inside the maximum
+    names the one copy that counts as kept, and the others are listed.
     """
-    rows = eligible_securities(raw)
-    w = Window.partitionBy(*DEDUP_KEY).orderBy(F.col("_pref").desc())
-    ranked = rows.withColumn("_pref", preference_key()).withColumn("_rank", F.row_number().over(w))
-    kept = ranked.where(F.col("_rank") == 1).select(
-        *DEDUP_KEY,
-        F.col("issue_date").alias("kept_issue_date"),
-        F.col("outstanding").alias("kept_outstanding"),
+    rows = eligible_securities(raw).withColumn("_pref", preference_key()).withColumn(
+        "_rid", F.monotonically_increasing_id()
     )
-    dropped = ranked.where(F.col("_rank") > 1)
-    return dropped.join(kept, list(DEDUP_KEY)).select(
-        "portfolio_id",
-        "record_date",
-        "security_id",
-        "issue_date",
-        "maturity_date",
-        "outstanding",
-        "received_at",
-        "kept_issue_date",
-        "kept_outstanding",
+    kept = rows.groupBy(*DEDUP_KEY).agg(
+        F.max(F.struct("_pref", "_rid", "issue_date", "outstanding")).alias("_kept")
+    )
+    return (
+        rows.join(kept, list(DEDUP_KEY))
+        .where(F.col("_rid") != F.col("_kept._rid"))
+        .select(
+            "portfolio_id",
+            "record_date",
+            "security_id",
+            "issue_date",
+            "maturity_date",
+            "outstanding",
+            "received_at",
+            F.col("_kept.issue_date").alias("kept_issue_date"),
+            F.col("_kept.outstanding").alias("kept_outstanding"),
+        )
     )
 
 

@@ -26,9 +26,9 @@ def test_interest_ledger_round_trip_and_quarantine(spark, tables, tmp_path):
     raw = spark.read.parquet(os.path.join(tables, "expense_lines.parquet")).count()
     quarantined = spark.read.parquet(paths["quarantine"])
     kept_rows = want.count()
-    bad_amount = quarantined.where(F.col("reason") == "bad_amount").count()
+    stood_for = quarantined.where(F.col("reason") != "bad_amount").agg(F.sum("copies")).first()[0]
     # every raw row is either a kept line or quarantined once; bad amounts are kept and flagged
-    assert kept_rows + quarantined.count() - bad_amount == raw
+    assert kept_rows + stood_for == raw
 
 
 def test_securities_round_trip_and_quarantine(spark, tables, tmp_path):
