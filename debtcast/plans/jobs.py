@@ -22,8 +22,28 @@ from debtcast.plans import forecast
 from debtcast.plans.model import DebtModel
 
 
+_shared_models: dict[tuple[str, str], DebtModel] | None = None
+
+
+def share_models(enabled: bool = True) -> None:
+    """Let jobs on one session and tables folder reuse one set of derived tables.
+
+    Meant for a run of many jobs over inputs that do not change while it
+    runs, such as a report suite: each derived table is then built and
+    checkpointed once instead of once per job. Off by default, so each job
+    reads its inputs afresh.
+    """
+    global _shared_models
+    _shared_models = {} if enabled else None
+
+
 def _m(spark: SparkSession, tables_dir: str) -> DebtModel:
-    return DebtModel(spark, tables_dir)
+    if _shared_models is None:
+        return DebtModel(spark, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _shared_models:
+        _shared_models[key] = DebtModel(spark, tables_dir)
+    return _shared_models[key]
 
 
 # Assumptions ---------------------------------------------------------------

@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 
+from debtcast.plans import jobs
 from debtcast.session import local_session
 
 
@@ -16,5 +17,6 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="debtcast-tests-")
     s = local_session(cores=8, shuffle_partitions=8, app="debtcast-tests", checkpoint_dir=os.path.join(scratch, "ckpt"))
     s.sparkContext.setLogLevel("ERROR")
+    jobs.share_models()
     yield s
     s.stop()
