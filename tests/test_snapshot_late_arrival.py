@@ -26,12 +26,12 @@ def _bucket(cls):
 def _eligible(raw: pd.DataFrame) -> pd.DataFrame:
     """Marketable, non-total rows with a plain amount and a real identifier."""
     return raw[
-        (raw.security_type.str.lower() == "marketable").fillna(False)
-        & ~raw.security_class.str.lower().str.contains("total").fillna(False)
-        & ~raw.security_id.str.lower().str.contains("total").fillna(False)
-        & raw.outstanding.str.fullmatch(PLAIN).fillna(False)
+        (raw.security_type.str.lower() == "marketable")
+        & ~raw.security_class.str.lower().str.contains("total", na=False)
+        & ~raw.security_id.str.lower().str.contains("total", na=False)
+        & raw.outstanding.str.fullmatch(PLAIN, na=False)
         & raw.security_id.notna()
-        & ~raw.security_id.str.lower().isin(["", "none", "nan", "null"]).fillna(False)
+        & ~raw.security_id.str.lower().isin(["", "none", "nan", "null"])
     ]
 
 
@@ -56,9 +56,9 @@ def _stocks(raw: pd.DataFrame) -> pd.DataFrame:
 def _expected(raw: pd.DataFrame) -> pd.DataFrame:
     due = pd.to_datetime(raw.record_date).dt.tz_localize("UTC") + pd.Timedelta(days=30)
     late = pd.to_datetime(raw.received_at, utc=True) >= due
-    final, on_time = _stocks(raw), _stocks(raw[~late.fillna(False)])
+    final, on_time = _stocks(raw), _stocks(raw[~late])
     t = final.merge(on_time, on=["portfolio_id", "record_date"], how="outer", suffixes=("_f", "_o")).fillna(0.0)
-    counted = _eligible(raw[late.fillna(False)]).groupby(["portfolio_id", "record_date"]).size()
+    counted = _eligible(raw[late]).groupby(["portfolio_id", "record_date"]).size()
     counted = counted.rename("late_rows").reset_index()
     t = t.merge(counted, on=["portfolio_id", "record_date"], how="left")
     out = pd.DataFrame(
