@@ -58,3 +58,28 @@ def test_forecast_run_writes_each_scenario_once_across_reruns(spark, tables, tmp
     trace = forecast.read_trace(spark, paths["trace"])
     assert trace.count() == first > 0
     assert trace.groupBy("scenario_id", "date").count().where("count > 1").count() == 0
+
+
+def test_share_fit_is_no_worse_than_a_grid_on_real_matrices(spark, tables):
+    """On every scenario's design matrix, no point of a 0.005 grid over the feasible shares beats the fit."""
+    import numpy as np
+
+    m = DebtModel(spark, tables)
+    matrix = m.matrix.toPandas()
+    fits = m.fit.toPandas().set_index("scenario_id")
+    assert len(fits) > 0
+    s1 = np.arange(0.05, 0.6 + 1e-9, 0.005)
+    s3 = np.arange(0.0, 0.2 + 1e-9, 0.005)
+    g1, g3 = np.meshgrid(s1, s3)
+    g2 = 1 - g1 - g3
+    ok = (g2 >= 0.05 - 1e-12) & (g2 <= 0.85 + 1e-12)
+    shares = np.stack([g1[ok], g2[ok], g3[ok]])
+    for sid, rows in matrix.groupby("scenario_id"):
+        x = rows[["x_short", "x_nb", "x_tips"]].to_numpy()
+        y = rows["y"].to_numpy()
+        c = np.abs(y).max() or 1.0
+        grid_best = (((y[:, None] - x @ shares) / c) ** 2).sum(axis=0).min()
+        got = fits.loc[sid, "objective_rss"]
+        assert got <= grid_best * (1 + 1e-9) + 1e-12, (sid, got, grid_best)
+        total = fits.loc[sid, ["share_short", "share_nb", "share_tips"]].sum()
+        assert abs(total - 1) <= 1e-9
