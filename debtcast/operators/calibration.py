@@ -117,9 +117,11 @@ def calibration_matrix(
     x_b = stock_b * factor * rate_b / 12.
     """
     c = F.col
-    snaps = stocks.select("portfolio_id", month_start(c("record_date")).alias("date"), *[f"stock_{b}" for b in B3])
+    snaps = stocks.select(
+        "portfolio_id", month_start(c("record_date")).alias("date"), "record_date", *[f"stock_{b}" for b in B3]
+    )
     matched = marketable.join(snaps, ["portfolio_id", "date"])
-    w = Window.partitionBy("portfolio_id").orderBy(c("date").desc())
+    w = Window.partitionBy("portfolio_id").orderBy(c("date").desc(), c("record_date").desc())
     recent = matched.withColumn("_rank", F.row_number().over(w)).where(c("_rank") <= window_months)
     scen = (
         norm.where(c("rate_short").isNotNull() & c("rate_nb").isNotNull() & c("rate_tips").isNotNull())

@@ -368,7 +368,7 @@ _MATRIX = f"""{_TRACE}, marketable AS (
     SELECT portfolio_id, date, sum(interest) AS y FROM monthly WHERE category IN ('SHORT', 'NB', 'TIPS') GROUP BY ALL
 ), matched_x AS (
     SELECT m.portfolio_id, m.date, m.y, s.stock_short, s.stock_nb, s.stock_tips,
-        row_number() OVER (PARTITION BY m.portfolio_id ORDER BY m.date DESC) AS rn
+        row_number() OVER (PARTITION BY m.portfolio_id ORDER BY m.date DESC, s.record_date DESC) AS rn
     FROM marketable m JOIN stocks s
       ON s.portfolio_id = m.portfolio_id AND CAST(date_trunc('month', s.record_date) AS DATE) = m.date
 ), matrix AS (
