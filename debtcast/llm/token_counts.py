@@ -48,7 +48,7 @@ class PartCounts(dict):
         self.tokenizer.no_padding()
 
     def learn(self, parts: set[str]) -> None:
-        new = parts.difference(self)
+        new = {part for part in parts if part not in self}
         if len(self) + len(new) > KNOWN_PARTS:
             self.clear()
             new = parts
