@@ -27,10 +27,9 @@ from pyspark.sql import functions as F
 from debtcast.llm.passages import PIECE, anchored_runs
 from debtcast.llm.storage import stored
 
-#: Runs in one shard, and rows up to which a small table is copied to every task instead of shuffling the texts.
+#: Runs in one shard, and entries (of 16 to 30 bytes) up to which a small table is copied to every task instead of shuffling the texts.
 PER_SHARD = 20_000
-COPIED_ROWS = 2_000_000
-RUN = "struct<h: long, start: int, count: int, before: int>"
+COPIED_ROWS = 500_000
 
 
 def least_between(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -94,10 +93,15 @@ def spans(starts: np.ndarray, counts: np.ndarray, length: int) -> list[tuple[int
 
 
 def joined(texts: DataFrame, side: DataFrame, key: str, how: str, rows: int) -> DataFrame:
-    """Join texts with a table of ``rows`` rows, which is copied to every task only where it is small."""
+    """Join texts with a table of ``rows`` entries, which is copied to every task only where it is small."""
     return texts.join(F.broadcast(side) if rows <= COPIED_ROWS else side, key, how)
 
 
+def entries(table: DataFrame, column: str) -> int:
+    """Number of array entries in a column of a whole table."""
+    return table.agg(F.coalesce(F.sum(F.size(column)), F.lit(0))).first()[0]
+
+
 def runs_of(texts: DataFrame, length: int) -> DataFrame:
     """(text_key, h, start, count, before) of all anchored runs of the texts."""
 
@@ -186,7 +190,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     repeated = runs.groupBy("h").agg(F.count("*").alias("n")).where("n > 1")
     candidates = runs.join(repeated, "h", "left_semi").groupBy("text_key").agg(F.collect_set(F.struct("h", "start", "count", "before")).alias("runs"))
     candidates = stored(candidates, "candidate-runs")
-    pieces = stored(cut_out(joined(texts, candidates, "text_key", "inner", 8 * candidates.count()), length), "runs")
+    pieces = stored(cut_out(joined(texts, candidates, "text_key", "inner", entries(candidates, "runs")), length), "runs")
     found = pieces.select("text_key", "h", "print", "start").join(repeated_runs(pieces, length), ["h", "print"])
     marks = found.groupBy("text_key").agg(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("start"), "count")).alias("marks"))
     marks = stored(marks, "repeated-strings")
@@ -208,6 +212,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
         return pa.array(rows, pa.struct([("removed", pa.list_(span)), ("kept", pa.binary())]))
 
-    marked = joined(joined(keyed, copies, "text_key", "left", copies.count()), marks, "text_key", "left", 8 * marks.count())
+    marked = joined(joined(keyed, copies, "text_key", "left", copies.count()), marks, "text_key", "left", entries(marks, "marks"))
     result = marked.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cleaned("text", "marks", F.col("reader").isNotNull()).alias("c"))
     return result.select("doc_id", "n_bytes", "c.removed", "c.kept")
