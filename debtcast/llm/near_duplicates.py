@@ -2,12 +2,12 @@
 
 1. Each text becomes a set of word shingles, a MinHash signature and band keys. Texts
    with equal sets are linked through their smallest id and go on as one row.
-2. In every band bucket each row meets the bucket's smallest id. The signatures of a
+2. In every band bucket each row meets one other, the bucket's hub. The signatures of a
    pair are compared batch by batch, and the pair is dropped as soon as the posterior
    probability of the wanted similarity falls below the chosen miss probability.
 3. Survivors are confirmed on their full shingle sets, each row first with its most
    promising partner. Rows of a bucket that are still in different components meet
-   each other in a second pass, so no component is left in parts, yet a large group
+   another hub and then each other, so no component is left in parts, yet a large group
    of copies never forms all its pairs.
 """
 
@@ -30,6 +30,8 @@ HASHES = BANDS * ROWS
 #: Signature bytes compared between two looks at the posterior.
 BATCH = 32
 MISS = 1e-6
+#: Rounds in which the rows of a bucket meet one of them, before those still apart meet each other.
+HUB_ROUNDS = 2
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -191,37 +193,42 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(buckets.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi")
     texts = stored(texts.dropDuplicates(["doc_id"]), "bucket-texts")
 
-    first = stored(pruned(buckets.where("a <> b").select("a", "b").distinct(), rows_once, similarity), "pruned")
-    best = first.groupBy("b").agg(F.max(F.struct("equal", "a")).alias("top")).select("top.a", "b")
-    links = stored(confirmed(best, texts, words, percent), "confirmed")
-    groups = stored(components(links), "components")
-
-    def apart(pairs: DataFrame) -> DataFrame:
+    def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
         """Pairs whose ends lie in different components so far."""
         for end in ("a", "b"):
             group = groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}"))
             pairs = pairs.join(group, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
         return pairs.where("group_a <> group_b").select("a", "b")
 
-    grouped = buckets.join(groups.select(F.col("id").alias("b"), "component"), "b", "left").select(
-        "band", "b", "a", F.coalesce("component", "b").alias("component")
-    )
-    # Only buckets whose members, apart from the smallest id, lie in two components or more have pairs left.
-    mixed_bands = grouped.where("a <> b").groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    open_rows = stored(
-        grouped.where("a <> b").join(mixed_bands.where("lo < hi").select("band"), "band", "left_semi")
-        .join(rows_once.select(F.col("doc_id").alias("b"), "n_shingles"), "b"),
-        "open-buckets",
-    )
-    x, y = open_rows.alias("x"), open_rows.alias("y")
+    # Each round, the rows of a bucket meet one of them, first the smallest id and then one drawn
+    # by a hash, so that a large group grows together without forming its pairs.
+    links, groups, open_rows = None, None, buckets.select("band", "b", "a", F.col("b").alias("component"))
+    for round_ in range(HUB_ROUNDS):
+        candidates = open_rows.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        candidates = stored(pruned(apart(candidates, groups) if groups else candidates, rows_once, similarity), "pruned")
+        best = candidates.groupBy("b").agg(F.max(F.struct("equal", "a")).alias("top")).select("top.a", "b")
+        for pairs in (best, candidates):
+            new = stored(confirmed(apart(pairs, groups) if groups else pairs, texts, words, percent), "confirmed")
+            links = links.union(new) if links else new
+            groups = stored(components(links), "components")
+        # Only buckets whose members lie in two components or more have pairs left.
+        grouped = buckets.join(groups.select(F.col("id").alias("b"), "component"), "b", "left").select(
+            "band", "b", F.coalesce("component", "b").alias("component")
+        )
+        mixed_bands = grouped.groupBy("band").agg(
+            F.min("component").alias("lo"), F.max("component").alias("hi"), F.min_by("b", F.xxhash64(F.lit(round_), "b")).alias("a")
+        )
+        open_rows = stored(grouped.join(mixed_bands.where("lo < hi").select("band", "a"), "band"), "open-buckets")
+
+    sized = open_rows.join(rows_once.select(F.col("doc_id").alias("b"), "n_shingles"), "b")
+    x, y = sized.alias("x"), sized.alias("y")
     rest = (
         x.join(y, F.expr("x.band = y.band and x.b < y.b and x.component <> y.component"))
         .where(F.expr(f"least(x.n_shingles, y.n_shingles) >= {similarity} * greatest(x.n_shingles, y.n_shingles) - 1e-6"))
         .select(F.col("x.b").alias("a"), F.col("y.b").alias("b"))
         .distinct()
     )
-    later = apart(first.select("a", "b")).union(pruned(rest, rows_once, similarity).select("a", "b"))
-    links = links.union(confirmed(later.distinct(), texts, words, percent))
+    links = links.union(confirmed(pruned(rest, rows_once, similarity).select("a", "b"), texts, words, percent))
     links = links.union(same.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
     found = components(links)
     return (
