@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Amount text accepted as a number: optional minus, digits, optional fraction.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Security identifiers that mean "no identifier" once lower-cased (no trimming).
 NULL_LIKE_IDS = ("", "none", "nan", "null")

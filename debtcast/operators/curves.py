@@ -47,7 +47,7 @@ def compound_gdp(norm: DataFrame, years: DataFrame, growth: DataFrame) -> DataFr
         F.when(c("fiscal_year") == c("anchor_fy"), v)
         .when(~has_growth, F.lit(None).cast("double"))
         .when(c("fiscal_year") > c("anchor_fy"), v * up)
-        .otherwise(v / down)
+        .otherwise(F.try_divide(v, down))
     )
     return t.select("scenario_id", "fiscal_year", gdp.alias("gdp"))
 

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,9 +144,12 @@ def skipped_scenarios(model: DebtModel, policy: DataFrame | None = None) -> Data
 
 
 def _written_scenarios(spark: SparkSession, trace_path: str) -> DataFrame | None:
+    """Scenarios that a trace folder already holds; None where there is no folder. Any other fault stops the run."""
     try:
-        return spark.read.parquet(trace_path).select("scenario_id").distinct()
-    except Exception:
+        return read_trace(spark, trace_path).select("scenario_id").distinct()
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -177,4 +181,4 @@ def run_forecast(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str
 
 def read_trace(spark: SparkSession, trace_path: str) -> DataFrame:
     """A trace written by :func:`run_forecast`, with ``scenario_id`` back as a column."""
-    return spark.read.parquet(trace_path)
+    return spark.read.parquet(trace_path).withColumn("scenario_id", F.col("scenario_id").cast("long"))
