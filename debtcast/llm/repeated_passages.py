@@ -7,8 +7,8 @@
 3. A shard lines its runs up at their anchors and sorts their suffixes from right to
    left. The order at one column, and the common prefix of each pair of neighbours,
    follow from those one column further right and the byte before: the sort is
-   induced and never compares strings. The bytes lie in a file, column after column; only
-   order and prefixes are held in memory, so a shard can be much larger than memory.
+   induced and never compares strings. The lined-up bytes, several times the size of the
+   runs, lie in a file and are read column by column.
 4. A string whose neighbour shares all its bytes is repeated. What repeated strings
    cover is removed from the texts.
 """
