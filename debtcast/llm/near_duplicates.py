@@ -123,8 +123,13 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def pruned(pairs: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """Candidate pairs (a, b) that sequential comparison of their signatures leaves, with ``equal`` bytes."""
+def similar_size(a: str, b: str, similarity: float) -> str:
+    """SQL condition on two set sizes without which the sets cannot be similar enough."""
+    return f"least({a}, {b}) >= {similarity} * greatest({a}, {b}) - 1e-6"
+
+
+def promising(pairs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b, sig_a, sig_b) that sequential comparison of their signatures leaves, with ``equal`` bytes."""
     fewest = fewest_matches(similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,12 +146,16 @@ def pruned(pairs: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
             kept = batch.select(["a", "b"]).take(pa.array(alive))
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(equal[alive])], names=["a", "b", "equal"])
 
+    return pairs.select("a", "b", "sig_a", "sig_b").mapInArrow(run, "a long, b long, equal long")
+
+
+def pruned(pairs: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """The promising ones of the candidate pairs (a, b), whose signatures are in ``rows``."""
     sized = rows.select("doc_id", "n_shingles", "sig")
     for end in ("a", "b"):
         side = sized.select(F.col("doc_id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("sig").alias(f"sig_{end}"))
         pairs = pairs.join(side, end)
-    near = F.least("n_a", "n_b") >= F.lit(similarity) * F.greatest("n_a", "n_b") - 1e-6
-    return pairs.where(near).select("a", "b", "sig_a", "sig_b").mapInArrow(run, "a long, b long, equal long")
+    return promising(pairs.where(similar_size("n_a", "n_b", similarity)), similarity)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -220,15 +229,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         )
         open_rows = stored(grouped.join(mixed_bands.where("lo < hi").select("band", "a"), "band"), "open-buckets")
 
-    sized = open_rows.join(rows_once.select(F.col("doc_id").alias("b"), "n_shingles"), "b")
+    # Rows carry their signatures into the join, so its pairs are compared where they arise and only
+    # promising ones are shuffled. A pair arises in the first band its rows share (a key ends in its
+    # band's number).
+    sized = open_rows.join(rows_once.select(F.col("doc_id").alias("b"), "n_shingles", "sig", "bands"), "b")
     x, y = sized.alias("x"), sized.alias("y")
-    rest = (
-        x.join(y, F.expr("x.band = y.band and x.b < y.b and x.component <> y.component"))
-        .where(F.expr(f"least(x.n_shingles, y.n_shingles) >= {similarity} * greatest(x.n_shingles, y.n_shingles) - 1e-6"))
-        .select(F.col("x.b").alias("a"), F.col("y.b").alias("b"))
-        .distinct()
+    meet = (
+        "x.band = y.band and x.b < y.b and x.component <> y.component and "
+        + similar_size("x.n_shingles", "y.n_shingles", similarity)
+        + " and not arrays_overlap(slice(x.bands, 1, int(x.band & 31)), slice(y.bands, 1, int(y.band & 31)))"
+    )
+    rest = x.join(y, F.expr(meet)).select(
+        F.col("x.b").alias("a"), F.col("y.b").alias("b"), F.col("x.sig").alias("sig_a"), F.col("y.sig").alias("sig_b")
     )
-    links = links.union(confirmed(pruned(rest, rows_once, similarity).select("a", "b"), texts, words, percent))
+    rest = stored(promising(rest, similarity).select("a", "b"), "pruned")
+    links = links.union(confirmed(rest, texts, words, percent))
     links = links.union(same.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
     found = components(links)
     return (
