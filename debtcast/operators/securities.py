@@ -7,8 +7,9 @@ id is missing, then keeps one row per portfolio, snapshot date and security.
 The kept row of a restated security is chosen by an ordering key: a null
 issue date first, else the latest; then a null maturity first, else the
 latest; then the larger amount, then the larger class. Choosing it with
-``max`` over a struct of that key is a hash aggregate with map-side partial
-aggregation: no sort, and a hot portfolio is combined inside each task.
+``max`` over a struct of that key combines rows inside each task before the
+shuffle. The aggregate sorts, so it can spill, and its key includes the
+security, which spreads a hot portfolio out.
 """
 
 from __future__ import annotations
@@ -42,18 +43,15 @@ def _is_total() -> F.Column:
     return contains_ci(F.col("security_class"), "total") | contains_ci(F.col("security_id"), "total")
 
 
-def eligible_securities(raw: DataFrame) -> DataFrame:
-    """Marketable, non-total rows with a numeric amount and a real security id.
+def eligible_securities(raw: DataFrame, identified: bool = True) -> DataFrame:
+    """Marketable, non-total rows with a numeric amount and, unless the export has no ids, a real security id.
 
     ``outstanding`` becomes a double (USD millions); the raw text is kept as
     ``outstanding_text``.
     """
-    rows = raw.where(
-        _is_marketable()
-        & ~_is_total()
-        & is_plain_decimal(F.col("outstanding"))
-        & ~is_null_like_id(F.col("security_id"))
-    )
+    rows = raw.where(_is_marketable() & ~_is_total() & is_plain_decimal(F.col("outstanding")))
+    if identified:
+        rows = rows.where(~is_null_like_id(F.col("security_id")))
     return rows.withColumn("outstanding_text", F.col("outstanding")).withColumn(
         "outstanding", F.col("outstanding").cast("double")
     )
@@ -74,9 +72,15 @@ def preference_key(prefix: str = "") -> F.Column:
     )
 
 
-def securities_detail(raw: DataFrame) -> DataFrame:
-    """One cleaned holding per portfolio, snapshot and security, with its bucket (OTHER kept)."""
-    rows = eligible_securities(raw)
+def securities_detail(raw: DataFrame, identified: bool = True) -> DataFrame:
+    """One cleaned holding per portfolio, snapshot and security, with its bucket (OTHER kept).
+
+    Pass ``identified=False`` for an export without a security id column: restated rows
+    cannot be told apart there, so every eligible row is a holding.
+    """
+    rows = eligible_securities(raw, identified)
+    if not identified:
+        return rows.select(*DETAIL_COLUMNS, security_bucket(F.col("security_class")).alias("bucket"))
     payload = [c for c in DETAIL_COLUMNS if c not in DEDUP_KEY]
     best = rows.groupBy(*DEDUP_KEY).agg(
         F.max(F.struct(preference_key().alias("pref"), *[F.col(c) for c in payload])).alias("best")
@@ -90,7 +94,7 @@ def securities_quarantine(raw: DataFrame) -> DataFrame:
 
     Reasons: ``non_marketable``, ``total_line``, ``bad_outstanding``,
     ``null_like_id`` and ``restated`` (a row another row of the same
-    snapshot and security replaced).
+    snapshot and security replaced). All columns stay as delivered.
     """
     reason = (
         F.when(~F.coalesce(_is_marketable(), F.lit(False)), "non_marketable")
@@ -99,18 +103,9 @@ def securities_quarantine(raw: DataFrame) -> DataFrame:
         .when(is_null_like_id(F.col("security_id")), "null_like_id")
     )
     dropped = raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    restated = dedup_dropped(raw).select(
-        "portfolio_id",
-        "record_date",
-        "security_id",
-        "issue_date",
-        "maturity_date",
-        "received_at",
-        F.lit("restated").alias("reason"),
-    )
-    return dropped.select(
-        "portfolio_id", "record_date", "security_id", "issue_date", "maturity_date", "received_at", "reason"
-    ).unionByName(restated)
+    restated = replaced_rows(raw).withColumn("outstanding", F.col("outstanding_text")).withColumn("reason", F.lit("restated"))
+    columns = [*DETAIL_COLUMNS, "received_at", "reason"]
+    return dropped.select(*columns).unionByName(restated.select(*columns))
 
 
 def outstanding_by_bucket(detail: DataFrame) -> DataFrame:
@@ -130,36 +125,34 @@ def security_class_buckets(raw: DataFrame) -> DataFrame:
     return counts.select("security_class", security_bucket(F.col("security_class")).alias("bucket"), "n_rows")
 
 
-def dedup_dropped(raw: DataFrame) -> DataFrame:
-    """Rows the per-security deduplication discards, beside the row it keeps.
-
-    The kept row of each (portfolio, snapshot date, security) is found by one
-    aggregation with map-side combining; every row then joins its group's
-    kept row, a join adaptive execution splits when one group is very large,
-    so no task has to hold a whole group. Rows that tie with the kept row in
-    every ordering column are identical copies: a row id inside the maximum
-    names the one copy that counts as kept, and the others are listed.
+def replaced_rows(raw: DataFrame) -> DataFrame:
+    """Eligible rows that another row of their snapshot and security replaces, with that row's ordering key.
+
+    Identical rows are first counted as one, then each (portfolio, snapshot date, security)
+    finds its kept row by one aggregation, and every row joins its group's kept row, a join
+    adaptive execution splits when one group is very large. Of the kept row's identical
+    copies all but one are listed.
     """
-    rows = eligible_securities(raw).withColumn("_pref", preference_key()).withColumn(
-        "_rid", F.monotonically_increasing_id()
-    )
-    kept = rows.groupBy(*DEDUP_KEY).agg(
-        F.max(F.struct("_pref", "_rid", "issue_date", "outstanding")).alias("_kept")
-    )
-    return (
-        rows.join(kept, list(DEDUP_KEY))
-        .where(F.col("_rid") != F.col("_kept._rid"))
-        .select(
-            "portfolio_id",
-            "record_date",
-            "security_id",
-            "issue_date",
-            "maturity_date",
-            "outstanding",
-            "received_at",
-            F.col("_kept.issue_date").alias("kept_issue_date"),
-            F.col("_kept.outstanding").alias("kept_outstanding"),
-        )
+    columns = [*DETAIL_COLUMNS, "outstanding_text", "received_at"]
+    rows = eligible_securities(raw).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = rows.withColumn("preference", preference_key())
+    kept = rows.groupBy(*DEDUP_KEY).agg(F.max(F.struct("preference", "outstanding_text")).alias("kept"))
+    is_kept = F.struct("preference", "outstanding_text").eqNullSafe(F.col("kept"))
+    surplus = F.col("copies") - is_kept.cast("int")
+    listed = rows.join(kept, list(DEDUP_KEY)).withColumn("surplus", surplus).where("surplus > 0")
+    return listed.select(*columns, F.col("kept.preference").alias("kept"), F.explode(F.sequence(F.lit(1).cast("long"), "surplus"))).drop("col")
+
+
+def dedup_dropped(raw: DataFrame) -> DataFrame:
+    """Rows the per-security deduplication discards, beside the row it keeps."""
+    return replaced_rows(raw).select(
+        *DEDUP_KEY,
+        "issue_date",
+        "maturity_date",
+        "outstanding",
+        "received_at",
+        F.col("kept.k2").alias("kept_issue_date"),
+        F.col("kept.k5").alias("kept_outstanding"),
     )
 
 

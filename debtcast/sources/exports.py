@@ -7,6 +7,8 @@ names used everywhere else. Missing required headers fail the read.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -112,10 +114,8 @@ def read_monthly_rates(spark: SparkSession, path: str) -> DataFrame:
     return out.withColumn("valid", is_finite(F.col("short")) & is_finite(F.col("nb")) & is_finite(F.col("tips")))
 
 
-def read_trace(spark: SparkSession, path: str) -> DataFrame:
-    """A written monthly trace: Parquet, or a CSV of the same columns; dates as month starts."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        df = spark.read.option("header", True).option("inferSchema", True).csv(path)
-    return df.withColumn("date", month_start(F.col("date").cast("date")))
+def delivered(export: DataFrame, portfolio_id: int, received_at: datetime) -> DataFrame:
+    """The rows of one export with their portfolio and arrival time, as the ledger operators expect them."""
+    return export.withColumns(
+        {"portfolio_id": F.lit(portfolio_id).cast("long"), "received_at": F.lit(received_at).cast("timestamp")}
+    )
