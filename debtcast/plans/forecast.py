@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from debtcast.operators import curves, rollforward
 from debtcast.plans.model import DebtModel
-from debtcast.sources.sinks import write_parquet
+from debtcast.sources.sinks import new_edition, write_parquet
 
 FLOW_EXTRA = ("primary_deficit_base", "additional_revenue", "primary_deficit_adj")
 
@@ -156,8 +156,8 @@ def _written_scenarios(spark: SparkSession, trace_path: str) -> DataFrame | None
 def run_forecast(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Run the whole forecast from the raw tables and write the trace partitioned by scenario.
 
-    Writes ``drivers`` and ``opening`` (lineage cuts), ``trace`` (Parquet,
-    one folder per scenario) and ``skipped`` (scenario and reason). Each
+    Writes ``trace`` (Parquet, one folder per scenario) and, in a new folder for each
+    run, ``drivers`` and ``opening`` (lineage cuts) and ``skipped`` (scenario and reason). Each
     scenario's months are folded in one task, so its trace folder is written
     whole by that task. Safe to rerun after a stop: scenarios whose folder
     exists are left out of the rerun, so nothing is written twice. Returns
@@ -165,7 +165,9 @@ def run_forecast(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str
     """
     model = DebtModel(spark, tables_dir)
     policy = policy_resolution(model)
-    paths = {name: os.path.join(out_dir, name) for name in ("drivers", "opening", "trace", "skipped")}
+    edition = new_edition(out_dir)
+    paths = {name: os.path.join(edition, name) for name in ("drivers", "opening", "skipped")}
+    paths["trace"] = os.path.join(out_dir, "trace")
     write_parquet(skipped_scenarios(model, policy), paths["skipped"])
     write_parquet(forecast_drivers(model, policy), paths["drivers"])
     write_parquet(model.opening_balances, paths["opening"])

@@ -1,8 +1,8 @@
 """Publishing steps: cleaned ledgers with quarantine, assumption and parameter records, report exports.
 
-Every writer is a distributed Spark write into a folder the caller names;
-partitioned tables replace only the partitions they produce, so each step
-can be rerun after a failure without duplicating output.
+Every writer is a distributed Spark write. Each run of a step writes to a new folder
+under the one the caller names and returns its paths, so a step can be rerun after a
+failure or on corrected input without mixing in earlier rows.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from debtcast.operators import assumptions, checks, interest_ledger, reports, securities
 from debtcast.plans.model import DebtModel
-from debtcast.sources.sinks import write_csv, write_json_records, write_parquet
+from debtcast.sources.sinks import new_edition, write_csv, write_json_records, write_parquet
 from debtcast.sources.tables import read_table
 
 
 def publish_interest_ledger(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Clean the interest export: lines partitioned by fiscal year, dropped rows with a reason."""
+    out_dir = new_edition(out_dir)
     raw = read_table(spark, tables_dir, "expense_lines")
     paths = {"lines": os.path.join(out_dir, "interest_lines"), "quarantine": os.path.join(out_dir, "interest_quarantine")}
     write_parquet(interest_ledger.clean_interest_lines(raw), paths["lines"], partition_by=["fiscal_year"])
@@ -29,6 +30,7 @@ def publish_interest_ledger(spark: SparkSession, tables_dir: str, out_dir: str)
 
 def publish_securities(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Clean the securities export: holdings partitioned by snapshot year, dropped rows with a reason."""
+    out_dir = new_edition(out_dir)
     raw = read_table(spark, tables_dir, "securities_outstanding")
     paths = {"detail": os.path.join(out_dir, "securities_detail"), "quarantine": os.path.join(out_dir, "securities_quarantine")}
     detail = securities.securities_detail(raw).withColumn("record_year", F.year("record_date"))
@@ -42,6 +44,7 @@ def publish_assumptions(spark: SparkSession, tables_dir: str, out_dir: str, stri
 
     In strict mode the job stops before writing when any scenario fails validation.
     """
+    out_dir = new_edition(out_dir)
     m = DebtModel(spark, tables_dir)
     if strict:
         assumptions.assert_all_valid(m.validation)
@@ -59,6 +62,7 @@ def publish_assumptions(spark: SparkSession, tables_dir: str, out_dir: str, stri
 
 def publish_calibration(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Scaled stocks, the rescale report, the design matrix and the fitted parameters."""
+    out_dir = new_edition(out_dir)
     m = DebtModel(spark, tables_dir)
     paths = {
         "scaled_stocks": os.path.join(out_dir, "scaled_stocks"),
@@ -124,6 +128,7 @@ def export_tables(m: DebtModel, trace: DataFrame | None = None) -> dict[str, tup
 
 def write_report_exports(spark: SparkSession, tables_dir: str, out_dir: str, trace: DataFrame | None = None) -> dict[str, str]:
     """Write every export: CSV with a header (one folder per frame where a table has frames), JSON records."""
+    out_dir = new_edition(out_dir)
     m = DebtModel(spark, tables_dir)
     written = {}
     for name, (df, fmt, layout) in export_tables(m, trace).items():
@@ -131,7 +136,7 @@ def write_report_exports(spark: SparkSession, tables_dir: str, out_dir: str, tra
         if fmt == "csv":
             write_csv(df, path, partition_by=[layout] if layout else ())
         elif name == "checklist":
-            df.write.mode("overwrite").json(path)
+            df.write.json(path)
         else:
             write_json_records(df, path, layout)
         written[name] = path

@@ -39,7 +39,7 @@ def nest_assumptions(scenarios: DataFrame, schedules: DataFrame) -> DataFrame:
 
 def write_assumption_records(scenarios: DataFrame, schedules: DataFrame, path: str) -> str:
     """Write one JSON record per scenario (distributed; no driver collect)."""
-    nest_assumptions(scenarios, schedules).write.mode("overwrite").option("timestampFormat", TIMESTAMP_FORMAT).json(path)
+    nest_assumptions(scenarios, schedules).write.option("timestampFormat", TIMESTAMP_FORMAT).json(path)
     return path
 
 

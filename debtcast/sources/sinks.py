@@ -1,19 +1,27 @@
 """Writers for reports and published tables.
 
-All writers are distributed (no collect to the driver). Partitioned writes
-use dynamic partition overwrite so a rerun replaces only the partitions it
-produces, which makes every publish step safe to repeat after a failure.
+All writers are distributed (no collect to the driver) and refuse a folder that
+exists. A publish step writes to a new folder on each run (``new_edition``), so a
+rerun leaves no rows of an earlier one in its result and removes nothing.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:
+def new_edition(out_dir: str) -> str:
+    """A folder name under ``out_dir`` that no other run uses; names sort by time."""
+    return os.path.join(out_dir, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+
+
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> str:
     """CSV with a header row; one folder per value of ``partition_by`` when given."""
     w = df.write.mode(mode).option("header", True)
     if partition_by:
@@ -22,7 +30,7 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
     return path
 
 
-def write_json_records(df: DataFrame, path: str, key: str, mode: str = "overwrite") -> str:
+def write_json_records(df: DataFrame, path: str, key: str, mode: str = "errorifexists") -> str:
     """One JSON record per row, nested under ``key`` so each key's record stands alone."""
     other = [c for c in df.columns if c != key]
     out = df.select(F.col(key), F.struct(*other).alias("record"))
@@ -31,11 +39,11 @@ def write_json_records(df: DataFrame, path: str, key: str, mode: str = "overwrit
 
 
 def write_parquet(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
 ) -> str:
-    """Parquet; with ``partition_by`` only the written partitions are replaced."""
+    """Parquet; one folder per value of ``partition_by`` when given."""
     w = df.write.mode(mode)
     if partition_by:
-        w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path

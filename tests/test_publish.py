@@ -59,3 +59,18 @@ def test_report_exports_write_csv_per_frame_and_json(spark, tables, tmp_path):
     assert any(os.path.isdir(p) for p in glob.glob(os.path.join(written["annual"], "frame=*")))
     params = spark.read.json(written["parameters"])
     assert params.count() == DebtModel(spark, tables).fit.count()
+
+
+def test_rerun_leaves_no_rows_of_an_earlier_run(spark, tmp_path):
+    # Made-up holdings: the first delivery has a row without an id, the corrected one has none.
+    row = "7L portfolio_id, date'2024-01-31' record_date, 'Marketable' security_type, 'Notes' security_class"
+    ends = "date'2024-01-03' issue_date, date'2030-01-01' maturity_date, '20' outstanding, timestamp'2024-02-05' received_at"
+    found = []
+    for name, identifier in (("first", "null"), ("corrected", "A")):
+        tables = str(tmp_path / name)
+        cells = [*row.split(", "), f"'{identifier}' security_id", *ends.split(", ")]
+        spark.range(1).selectExpr(*cells).write.parquet(os.path.join(tables, "securities_outstanding.parquet"))
+        paths = publish.publish_securities(spark, tables, str(tmp_path / "out"))
+        schema = "security_id string, reason string"
+        found.append(spark.read.schema(schema).parquet(paths["quarantine"]).count())
+    assert found == [1, 0]
