@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
-Every job reads the whole input tables it needs and returns a lazy
-DataFrame; the caller decides whether to collect, count or write it. The
+Every job reads the whole input tables it needs and returns a DataFrame; the
+caller decides whether to collect, count or write it. Where the session names
+a checkpoint folder, calling a job already computes the shared tables it uses. The
 publish and export steps that write files live in ``debtcast.plans.publish``.
 """
 

@@ -1,10 +1,9 @@
 """The derived tables of one set of inputs, defined once and shared by every job.
 
 ``DebtModel`` reads the six input tables of a folder and exposes each
-derived table as a lazily built DataFrame. Nothing runs until a job acts on
-a result; building a property only extends the logical plan, so Catalyst
-sees each job end to end, prunes the columns it does not need and pushes
-filters to the scans.
+derived table as a DataFrame built on first use. Without a checkpoint folder
+building one only extends the logical plan; with one, the tables below are
+computed and stored as soon as another table or a job asks for them.
 
 The per-scenario tables (validated assumptions, filled schedules, GDP,
 monthly flows, opening balances, the trace) and the per-portfolio history
