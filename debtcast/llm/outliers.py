@@ -3,7 +3,9 @@
 Everything here is a DataFrame expression or aggregate. Per language and source,
 a minimum-covariance-determinant estimate finds the centre and spread of the
 transformed statistics from the most concentrated three quarters of the documents;
-a document far from the centre in Mahalanobis distance is rejected. Each estimation
+a document far from the centre in Mahalanobis distance is rejected. Documents of a
+small source are judged by the estimate over their language, and those of a small
+language by the one over all documents. Each estimation
 step is one grouped aggregate over the small table of statistics, which combines
 inside tasks first, so a hot source needs no special care.
 """
@@ -25,8 +27,10 @@ POSITION_BITS = 24
 GROUP = ["lang", "source"]
 #: Share of a group's documents that the estimate rests on, and the number of concentration steps.
 CORE, STEPS = 0.75, 4
-#: Smaller groups have no estimate of their own; the language's is not mixed in, all their documents pass.
+#: Smaller groups have no estimate of their own; the next wider one judges their documents.
 FEWEST = 50
+#: Up to so many groups, their estimates are copied to every task instead of dealing the documents by group.
+COPIED_GROUPS = 100_000
 #: Squared distances beyond this are outliers: the upper 1e-6 point of chi-square with 4 degrees of freedom.
 FAR = 33.4
 #: The core's covariance is too small by this factor when data are normal (4 dimensions, core of 0.75).
@@ -86,13 +90,30 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def transformed(stats: DataFrame) -> DataFrame:
-    """doc_id and group with the vector x0..x3: log word length, and square roots of the shares of symbols, repeated lines and repeated words."""
+    """The statistics with the vector x0..x3: log word length, and square roots of the shares of symbols, repeated lines and repeated words."""
     words = F.greatest("n_words", F.lit(1))
     chars = F.greatest("word_chars", F.lit(1))
     vector = (
         F.log(chars / words), F.sqrt(F.col("n_symbols") / chars), F.sqrt(F.col("n_dup_lines") / words), F.sqrt(F.col("n_repeat_words") / words)
     )
-    return stats.select("*", F.struct(*GROUP).alias("g"), *(v.alias(f"x{i}") for i, v in enumerate(vector)))
+    return stats.select("*", *(v.alias(f"x{i}") for i, v in enumerate(vector)))
+
+
+def pool(level: int) -> Column:
+    """Key of the documents that share the first ``level`` columns of ``GROUP``; level 0 is all documents."""
+    return F.struct(F.lit(level).alias("level"), *(F.when(F.lit(i < level), F.col(c)).alias(c) for i, c in enumerate(GROUP)))
+
+
+def pools() -> Column:
+    """One row (g) for every pool that a document belongs to."""
+    return F.explode(F.array(*(pool(level) for level in range(len(GROUP) + 1)))).alias("g")
+
+
+def judges(vectors: DataFrame, passing: DataFrame) -> DataFrame:
+    """For each group (own), the narrowest pool (g) with ``FEWEST`` passing documents, or that of all documents."""
+    large = passing.select(pools()).groupBy("g").agg(F.count("*").alias("n")).where((F.col("n") >= FEWEST) | (F.col("g.level") == 0))
+    groups = vectors.select(*GROUP).distinct().select(pool(len(GROUP)).alias("own"), pools())
+    return groups.join(large, "g").groupBy("own").agg(F.max_by("g", "g.level").alias("g"))
 
 
 def cholesky(c: dict[tuple[int, int], Column], size: int) -> list[tuple[str, Column]]:
@@ -114,34 +135,35 @@ def distance(size: int) -> Column:
     return reduce(lambda a, z: a + z * z, solved, F.lit(0.0))
 
 
-def robust_estimates(vectors: DataFrame, size: int = 4) -> DataFrame:
-    """Per group (g): its number of documents n, centre m<i> and covariance factor l<i><j>.
+def robust_estimates(vectors: DataFrame, few: bool, size: int = 4) -> DataFrame:
+    """Per pool (g): its centre m<i> and covariance factor l<i><j>.
 
     Starts from medians and quartile ranges. Each step keeps the ``CORE`` share of documents
-    nearest to the last centre and takes their mean and covariance.
+    nearest to the last centre and takes their mean and covariance. ``few`` pools are copied to every task.
     """
     dims = range(size)
+    side = F.broadcast if few else lambda t: t
     pairs = [(i, j) for i in dims for j in range(i + 1)]
     cut = [F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in dims]
-    start = vectors.groupBy("g").agg(F.count("*").alias("n"), *cut)
+    start = vectors.groupBy("g").agg(*cut)
     spread = lambda i: F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(LEAST_VARIANCE**0.5))
     estimate = start.select(
-        "g", "n", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in dims),
+        "g", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in dims),
         *((spread(i) if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i, j in pairs),
     )
     estimate = stored(estimate, "outlier-estimate")
     for _ in range(STEPS):
-        near = vectors.join(estimate, "g").withColumn("d", distance(size))
+        near = vectors.join(side(estimate), "g").withColumn("d", distance(size))
         limit = stored(near.groupBy("g").agg(F.percentile_approx("d", CORE, 1000).alias("limit")), "outlier-limit")
-        core = near.join(limit, "g").where("d <= limit")
+        core = near.join(side(limit), "g").where("d <= limit")
         moments = core.groupBy("g").agg(
-            F.first("n").alias("n"), *(F.avg(f"x{i}").alias(f"m{i}") for i in dims),
+            *(F.avg(f"x{i}").alias(f"m{i}") for i in dims),
             *(F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in pairs),
         )
         entries = {(i, j): CONSISTENCY * F.col(f"c{i}{j}") + (LEAST_VARIANCE if i == j else 0.0) for i, j in pairs}
         for name, value in cholesky(entries, size):
             moments = moments.withColumn(name, value)
-        estimate = stored(moments.select("g", "n", *(f"m{i}" for i in dims), *(f"l{i}{j}" for i, j in pairs)), "outlier-estimate")
+        estimate = stored(moments.select("g", *(f"m{i}" for i in dims), *(f"l{i}{j}" for i, j in pairs)), "outlier-estimate")
     return estimate
 
 
@@ -153,13 +175,20 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     n_repeat_words, base_failed (under 50 words, or over half of them in repeated 3-word
     windows), kept. Null and empty texts have no words and fail the base rules. Null
     languages and sources form groups like any other value. The estimates cover the
-    documents that pass the base rules; groups under ``FEWEST`` of them reject no one.
+    documents that pass the base rules. A group with under ``FEWEST`` of them is judged by its
+    language's estimate, or where that has too few as well, by the one over all documents.
     """
     stats = stored(text_statistics(docs), "text-statistics")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     vectors = transformed(stats.withColumn("base_failed", failed))
-    estimate = robust_estimates(vectors.where(~F.col("base_failed"))).where(F.col("n") >= FEWEST)
-    judged = vectors.join(estimate, "g", "left").withColumn("far", F.coalesce(distance(4) > FAR, F.lit(False)))
+    passing = vectors.where(~F.col("base_failed"))
+    judge = stored(judges(vectors, passing), "outlier-judges")
+    few = judge.count() <= COPIED_GROUPS
+    judge = F.broadcast(judge) if few else judge
+    members = passing.select(pools(), "x0", "x1", "x2", "x3").join(judge.select("g").distinct(), "g", "left_semi")
+    estimate = robust_estimates(stored(members, "outlier-members"), few)
+    judged = vectors.withColumn("own", pool(len(GROUP))).join(judge, "own", "left").join(F.broadcast(estimate) if few else estimate, "g", "left")
+    judged = judged.withColumn("far", F.coalesce(distance(4) > FAR, F.lit(False)))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~F.col("far")).alias("kept"),

@@ -183,6 +183,16 @@ def test_outliers_reject_symbol_noise_only(spark, docs, empty):
     assert outliers.quality_verdicts(empty).count() == 0
 
 
+def test_outliers_of_small_sources_are_judged_by_wider_estimates(spark):
+    # Made-up noise in a source, a language and an unnamed source that are each too small for an estimate.
+    rows = [(i, text(i, 100), "en", f"site {i % 20}") for i in range(300)] + [(i, text(i, 100), "fr", "b") for i in range(300, 305)]
+    noise = [(i, text(i, 100).replace(" ", "### "), *group) for i, group in enumerate([("en", "site 3"), ("fr", "b"), ("en", None)], 900)]
+    table = spark.createDataFrame(rows + noise, "doc_id long, text string, lang string, source string")
+    out = {r.doc_id: r for r in outliers.quality_verdicts(table).collect()}
+    assert len(out) == len(rows) + len(noise) and not any(r.base_failed for r in out.values())
+    assert not any(out[i].kept for i in (900, 901, 902)) and sum(r.kept for r in out.values()) >= 300
+
+
 def test_toxicity_on_held_out_texts(spark, docs):
     # Made-up insults stand for toxic wording.
     rows = [(i, text(i, 60) + (" grumblefool snotwurz " if i % 4 == 0 else " ") + text(i + 5000, 30), int(i % 4 == 0)) for i in range(800)]
