@@ -25,7 +25,7 @@ LETTER = r"[\p{L}\p{N}._%+-]"
 KINDS = {
     "email": rf"(?<!{LETTER}){LETTER}{{1,80}}+@[A-Za-z0-9-]{{1,63}}(?:\.[A-Za-z0-9-]{{1,63}})*\.[A-Za-z]{{2,20}}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
-    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-fA-F]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})(?![0-9A-Za-z])",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "card": r"(?<![\d-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)",
     "phone": r"(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)",
@@ -36,7 +36,7 @@ KINDS = {
 ORDER = ["card", "email", "ip", "secret", "iban", "id_number", "phone", "person"]
 ENTITY = "|".join(KINDS[k] for k in ORDER)
 #: Every text with an entity has an @ or matches this; it is much cheaper to look for.
-TRACE = rf"\d{{3}}|\d\.\d|AKIA|gh[pousr]_|[0-9a-f]{{32}}|(?=[MFSГΚ])(?:{FEMALE}|{MALE})[. ]"
+TRACE = rf"\d{{3}}|\d\.\d|AKIA|gh[pousr]_|[0-9a-fA-F]{{32}}|(?=[MFSГΚ])(?:{FEMALE}|{MALE})[. ]"
 
 ALPHABETS = {
     r"\d": "0123456789",
@@ -81,6 +81,13 @@ def like_format(value: Column, digest: Column, keep: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
+def hexadecimal(value: Column, digest: Column) -> Column:
+    """Digits of the digest in the length and letter case of a hexadecimal string."""
+    drawn = F.substr(F.concat(digest, digest), F.lit(1), F.length(value))
+    mixed = F.zip_with(F.split(value, ""), F.split(drawn, ""), lambda c, d: F.when(c.rlike("[A-F]"), F.upper(d)).otherwise(d))
+    return F.when(value == F.lower(value), drawn).when(value == F.upper(value), F.upper(drawn)).otherwise(F.array_join(mixed, ""))
+
+
 def made_up_name(word: Column, key: Column, female: Column, script: str) -> Column:
     """A name of three syllables and the gender's ending, from the word alone, so a surname stays the same in all its uses."""
     parts, her, his = SYLLABLES[script]
@@ -113,7 +120,7 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
         F.when(kind == "card", F.when(valid_card(bare), F.get(checked, F.lit(0))).otherwise(plain))
         .when(kind == "email", email)
         .when(kind == "ip", ip)
-        .when(kind == "secret", F.when(value.rlike("^[0-9a-f]+$"), F.substr(F.concat(digest, digest), F.lit(1), F.length(value))).otherwise(like_format(value, digest, F.lit(4))))
+        .when(kind == "secret", F.when(value.rlike("^[0-9a-fA-F]+$"), hexadecimal(value, digest)).otherwise(like_format(value, digest, F.lit(4))))
         .when(kind == "iban", like_format(value, digest, F.lit(2)))
         .when(kind == "phone", like_format(value, digest, code))
         .when(kind == "person", F.concat(title, F.array_join(F.transform(words, script), " ")))

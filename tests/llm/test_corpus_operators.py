@@ -112,6 +112,16 @@ def test_surrogates_are_consistent_distinct_and_alike(spark, empty):
     assert surrogates.replace_personal_data(empty, "key").count() == 0
 
 
+def test_hexadecimal_secrets_are_replaced_in_their_letter_case(spark):
+    # Made-up secrets.
+    secrets = ["9c3fa8e01b7d" * 3, "9C3FA8E01B7D" * 3, "9c3FA8e01B7d" * 3]
+    table = spark.createDataFrame([(i, f'TOKEN = "{s}"') for i, s in enumerate(secrets)], "doc_id long, text string")
+    out = {r.doc_id: r for r in surrogates.replace_personal_data(table, "key").collect()}
+    new = [out[i].text.removeprefix('TOKEN = "').removesuffix('"') for i in range(3)]
+    assert all(out[i].n_replaced == 1 and len(new[i]) == 36 and int(new[i], 16) for i in range(3)) and not set(new) & set(secrets)
+    assert new[0] == new[0].lower() and new[1] == new[1].upper() and new[2] not in (new[2].lower(), new[2].upper())
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     # Made-up captures.
     rows = [
