@@ -35,8 +35,9 @@ KINDS = {
 #: The card pattern's back reference counts groups from the left, so it stands first.
 ORDER = ["card", "email", "ip", "secret", "iban", "id_number", "phone", "person"]
 ENTITY = "|".join(KINDS[k] for k in ORDER)
+INITIALS = "".join(sorted({title[0] for title in f"{FEMALE}|{MALE}".split("|")}))
 #: Every text with an entity has an @ or matches this; it is much cheaper to look for.
-TRACE = rf"\d{{3}}|\d\.\d|AKIA|gh[pousr]_|[0-9a-fA-F]{{32}}|(?=[MFSГΚ])(?:{FEMALE}|{MALE})[. ]"
+TRACE = rf"\d{{3}}|\d\.\d|AKIA|gh[pousr]_|[0-9a-fA-F]{{32}}|[A-Z]{{2}}\d\d ?[0-9A-Z]{{4}}|(?=[{INITIALS}])(?:{FEMALE}|{MALE})[. ]"
 
 ALPHABETS = {
     r"\d": "0123456789",

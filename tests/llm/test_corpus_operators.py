@@ -122,6 +122,17 @@ def test_hexadecimal_secrets_are_replaced_in_their_letter_case(spark):
     assert new[0] == new[0].lower() and new[1] == new[1].upper() and new[2] not in (new[2].lower(), new[2].upper())
 
 
+def test_an_entity_that_is_a_texts_only_one_is_replaced(spark):
+    # Made-up people, addresses, numbers and secrets.
+    titles = f"{surrogates.FEMALE}|{surrogates.MALE}".split("|")
+    entities = [f"{title} {name}" for title in titles for name in ("Müller", "Иванова", "Παππάς")]
+    entities += ["a.b@mail.example.org", "1.2.3.4", "ab" * 16, "AB" * 16, "AKIA" + "ABCD" * 4, "ghp_" + "aBcD" * 9]
+    entities += ["AB12 CDEF GHIJ KLMN", "4111 1111 1111 1111", "(97) 555-3436", "123-45-6789"]
+    table = spark.createDataFrame([(i, f"so {e} said") for i, e in enumerate(entities)], "doc_id long, text string")
+    out = surrogates.replace_personal_data(table, "key").collect()
+    assert [entities[r.doc_id] for r in out if r.n_replaced != 1 or entities[r.doc_id] in r.text] == []
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     # Made-up captures.
     rows = [
