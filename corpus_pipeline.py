@@ -28,8 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 per cent of its five-word shingles."""
-    gone = near_duplicates(docs, words=5, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    # Ids may be missing or repeated, so rows are told apart by a key of their own, stored to stay the same.
+    keyed = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
+    found = near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text"), words=5, percent=80)
+    gone = found.where("not kept").select(F.col("doc_id").alias("__row"))
+    return keyed.join(gone, "__row", "left_anti").select(*docs.columns)
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
