@@ -8,6 +8,8 @@ publish and export steps that write files live in ``debtcast.plans.publish``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from debtcast.operators import (
 )
 from debtcast.plans import forecast
 from debtcast.plans.model import DebtModel
+from debtcast.session import shared_scratch
 
 
 _shared_models: dict[tuple[str, str], DebtModel] | None = None
@@ -427,13 +430,18 @@ def effective_rate_history_fy(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def report_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manifest of the exported reports: name, format, layout and row count of each."""
-    from debtcast.plans.publish import export_tables
+    """Write the reports to a new folder under the shared one; returns name, format, layout and rows in the files of each."""
+    from debtcast.plans.publish import export_tables, write_exports
 
+    exports = export_tables(_m(spark, tables_dir))
+    written = write_exports(exports, os.path.join(shared_scratch(spark), "report-exports"))
     parts = []
-    for name, (df, fmt, layout) in export_tables(_m(spark, tables_dir)).items():
+    for name, (df, fmt, layout) in exports.items():
+        # A table without rows leaves no file to take a schema from. Text may hold line breaks.
+        reader = spark.read.schema(df.schema if fmt == "csv" else "record string")
+        files = reader.csv(written[name], header=True, multiLine=True) if fmt == "csv" else reader.json(written[name])
         parts.append(
-            df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
+            files.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(name).alias("export"), F.lit(fmt).alias("format"), F.lit(layout).alias("layout"), "rows"
             )
         )

@@ -127,11 +127,15 @@ def export_tables(m: DebtModel, trace: DataFrame | None = None) -> dict[str, tup
 
 
 def write_report_exports(spark: SparkSession, tables_dir: str, out_dir: str, trace: DataFrame | None = None) -> dict[str, str]:
-    """Write every export: CSV with a header (one folder per frame where a table has frames), JSON records."""
+    """Write every export to a new folder under ``out_dir``; returns the path of each."""
+    return write_exports(export_tables(DebtModel(spark, tables_dir), trace), out_dir)
+
+
+def write_exports(exports: dict[str, tuple[DataFrame, str, str]], out_dir: str) -> dict[str, str]:
+    """Write tables as CSV with a header (one folder per frame where a table has frames) or JSON records."""
     out_dir = new_edition(out_dir)
-    m = DebtModel(spark, tables_dir)
     written = {}
-    for name, (df, fmt, layout) in export_tables(m, trace).items():
+    for name, (df, fmt, layout) in exports.items():
         path = os.path.join(out_dir, name)
         if fmt == "csv":
             write_csv(df, path, partition_by=[layout] if layout else ())

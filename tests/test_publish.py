@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from debtcast.plans import jobs, publish
 from debtcast.plans.model import DebtModel
+from debtcast.session import shared_scratch
 from tests.frames import diff
 
 
@@ -61,6 +62,17 @@ def test_report_exports_write_csv_per_frame_and_json(spark, tables, tmp_path):
     assert params.count() == DebtModel(spark, tables).fit.count()
 
 
+def test_report_exports_job_writes_what_it_lists(spark, tables):
+    root = os.path.join(shared_scratch(spark), "report-exports")
+    before = set(glob.glob(os.path.join(root, "*")))
+    rows = {r["export"]: r for r in jobs.report_exports(spark, tables).collect()}
+    (edition,) = set(glob.glob(os.path.join(root, "*"))) - before
+    exports = publish.export_tables(DebtModel(spark, tables))
+    assert set(os.listdir(edition)) == set(rows) == set(exports)
+    for name in ("annual", "stocks", "securities_detail", "parameters", "checklist"):
+        assert rows[name]["rows"] == exports[name][0].count()
+
+
 def test_rerun_leaves_no_rows_of_an_earlier_run(spark, tmp_path):
     # Made-up holdings: the first delivery has a row without an id, the corrected one has none.
     row = "7L portfolio_id, date'2024-01-31' record_date, 'Marketable' security_type, 'Notes' security_class"
