@@ -3,7 +3,9 @@
 1. Every string of ``length`` bytes has an anchor, a hash of one of its pieces that any
    equal string shares at the same distance. Anchors seen once rule out most of the corpus.
 2. The runs of strings with a repeated anchor are cut out. Equal runs are counted and
-   go on as one; runs with equal anchors go to the same shard.
+   go on as one; runs with equal anchors go to the same shard. Where very many different
+   runs share an anchor, they are first split by the distance of their strings to it and by
+   the bytes that strings at such distances have in common if they are equal.
 3. A shard lines its runs up at their anchors and sorts their suffixes from right to
    left. The order at one column, and the common prefix of each pair of neighbours,
    follow from those one column further right and the byte before: the sort is
@@ -29,6 +31,8 @@ from debtcast.llm.storage import stored
 
 #: Runs in one shard, and entries (of 16 to 30 bytes) up to which a small table is copied to every task instead of shuffling the texts.
 PER_SHARD = 20_000
+#: Most different runs that stay together because of their anchor.
+PER_GROUP = 2_000
 COPIED_ROWS = 500_000
 
 
@@ -92,7 +96,7 @@ def spans(starts: np.ndarray, counts: np.ndarray, length: int) -> list[tuple[int
     return out
 
 
-def joined(texts: DataFrame, side: DataFrame, key: str, how: str, rows: int) -> DataFrame:
+def joined(texts: DataFrame, side: DataFrame, key: str | list[str], how: str, rows: int) -> DataFrame:
     """Join texts with a table of ``rows`` entries, which is copied to every task only where it is small."""
     return texts.join(F.broadcast(side) if rows <= COPIED_ROWS else side, key, how)
 
@@ -142,15 +146,57 @@ def cut_out(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("text_key", "text", "runs").mapInArrow(run, schema)
 
 
+def halves(runs: DataFrame, width: int, length: int) -> DataFrame:
+    """Cut runs, whose strings lie ``low`` to ``low + 2 * width`` from the anchor, in two by that distance.
+
+    All strings of a half cover the same ``length - width + 1`` bytes around the anchor, so equal
+    strings get equal keys. At width 1 these bytes are the string itself.
+    """
+    low = F.explode(F.array(F.col("low"), F.col("low") + width)).alias("at")
+    cut = runs.select("*", low).withColumns(
+        {"first": F.greatest(F.lit(0), F.col("before") - F.col("at") - width + 1), "last": F.least(F.col("count") - 1, F.col("before") - F.col("at"))}
+    )
+    cut = cut.where("first <= last").select(
+        "h", "print", "key", F.col("at").alias("low"), (F.col("from") + F.col("first")).alias("from"),
+        (F.col("before") - F.col("first")).alias("before"), (F.col("last") - F.col("first") + 1).alias("count"),
+        F.substr("bytes", F.col("first") + 1, F.col("last") - F.col("first") + length).alias("bytes"),
+    )
+    core = F.substr("bytes", F.col("before") - F.col("low") + 1, F.lit(length - width + 1))
+    return cut.withColumns({"key": F.xxhash64("key", "low", core), "mark": F.unhex(F.md5("bytes"))})
+
+
+def grouped_runs(kinds: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Distinct runs to be sorted, by ``key`` in groups of at most ``PER_GROUP``, and repeated strings found on the way."""
+    runs = kinds.select("h", "print", F.col("h").alias("key"), F.lit(0).alias("low"), F.lit(0).alias("from"), "before", "count", "bytes")
+    columns = [c for c in runs.columns if c != "key"]
+    whole = kinds.where("copies > 1").select("h", "print", F.lit(0).alias("from"), "count")
+    ready = runs.limit(0)
+    width = 1 << (length - PIECE).bit_length()
+    while True:
+        groups = stored(runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "anchor-groups")
+        # At most one row for every PER_GROUP runs.
+        large = F.broadcast(groups.where(F.col("n") > PER_GROUP).select("key"))
+        ready = ready.unionByName(runs.join(large, "key", "left_anti").join(groups.select("key"), "key", "left_semi"))
+        # Parts of width 1 are single strings, and those left then are all different.
+        if width == 1 or not groups.where(F.col("n") > PER_GROUP).limit(1).count():
+            return ready, whole
+        width //= 2
+        parts = halves(runs.join(large, "key", "left_semi"), width, length)
+        distinct = parts.groupBy("key", "mark").agg(F.count("*").alias("copies"), F.first(F.struct(*columns)).alias("run"))
+        distinct = stored(distinct, "split-runs")
+        again = distinct.where("copies > 1").select("key", "mark")
+        whole = whole.unionByName(joined(parts, again, ["key", "mark"], "left_semi", again.count()).select("h", "print", "from", "count"))
+        runs = distinct.select("key", "run.*")
+
+
 def repeated_runs(pieces: DataFrame, length: int) -> DataFrame:
     """(h, print, from, count): the repeated strings of each distinct run, as runs of offsets in it."""
     kinds = pieces.groupBy("h", "print").agg(
         F.max("bytes").alias("bytes"), F.max("before").alias("before"), F.max("count").alias("count"), F.count("*").alias("copies")
     )
     kinds = stored(kinds, "distinct-runs")
-    whole = kinds.where("copies > 1").select("h", "print", F.lit(0).alias("from"), "count")
-    shared = kinds.groupBy("h").agg(F.count("*").alias("n")).where("n > 1")
-    mixed = stored(kinds.join(shared, "h", "left_semi").select("h", "print", "bytes", "before"), "mixed-runs")
+    ready, whole = grouped_runs(kinds, length)
+    mixed = stored(ready.select("h", "print", "key", "from", "bytes", "before"), "mixed-runs")
     shards = max(1, -(-mixed.count() // PER_SHARD))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,12 +205,14 @@ def repeated_runs(pieces: DataFrame, length: int) -> DataFrame:
             return
         hits = repeated_in_shard(table.column("bytes").to_pylist(), table.column("before").to_numpy().astype(np.int64), length)
         edges = [np.flatnonzero(np.diff(h.astype(np.int8), prepend=0, append=0)).reshape(-1, 2) for h in hits]
-        rows = table.select(["h", "print"]).take(pa.array(np.repeat(np.arange(len(edges)), list(map(len, edges))))).combine_chunks()
+        owner = np.repeat(np.arange(len(edges)), list(map(len, edges)))
+        rows = table.select(["h", "print"]).take(pa.array(owner)).combine_chunks()
         found = np.concatenate(edges).astype(np.int32)
-        for batch in rows.append_column("from", pa.array(found[:, 0])).append_column("count", pa.array(found[:, 1] - found[:, 0])).to_batches():
+        start = found[:, 0] + table.column("from").to_numpy()[owner]
+        for batch in rows.append_column("from", pa.array(start)).append_column("count", pa.array(found[:, 1] - found[:, 0])).to_batches():
             yield batch
 
-    sorted_runs = mixed.repartition(shards, "h").mapInArrow(run, "h long, print binary, from int, count int")
+    sorted_runs = mixed.repartition(shards, "key").mapInArrow(run, "h long, print binary, from int, count int")
     return whole.union(sorted_runs)
 
 
@@ -187,8 +235,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = joined(long, copies, "text_key", "left", copies.count()).where(F.col("reader").isNull() | (F.col("reader") == own))
 
     runs = stored(runs_of(texts, length), "anchors")
-    repeated = runs.groupBy("h").agg(F.count("*").alias("n")).where("n > 1")
-    candidates = runs.join(repeated, "h", "left_semi").groupBy("text_key").agg(F.collect_set(F.struct("h", "start", "count", "before")).alias("runs"))
+    repeated = stored(runs.groupBy("h").agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
+    # Very common anchors are few. They are copied to every task, so that no task gets all runs of one.
+    common = F.broadcast(repeated.where(F.col("n") > PER_GROUP).select("h"))
+    rarer = runs.join(common, "h", "left_anti").join(repeated, "h", "left_semi")
+    candidates = runs.join(common, "h", "left_semi").unionByName(rarer).groupBy("text_key").agg(F.collect_set(F.struct("h", "start", "count", "before")).alias("runs"))
     candidates = stored(candidates, "candidate-runs")
     pieces = stored(cut_out(joined(texts, candidates, "text_key", "inner", entries(candidates, "runs")), length), "runs")
     found = pieces.select("text_key", "h", "print", "start").join(repeated_runs(pieces, length), ["h", "print"])

@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -56,6 +56,29 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert repeated_passages.remove_repeated_passages(empty, 400).count() == 0
 
 
+def test_runs_around_a_common_passage_are_sorted_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "PER_GROUP", 8)
+    sizes = []
+    grouped = repeated_passages.grouped_runs
+
+    def watched(kinds, length):
+        ready, whole = grouped(kinds, length)
+        sizes.extend(r["count"] for r in ready.groupBy("key").count().collect())
+        return ready, whole
+
+    monkeypatch.setattr(repeated_passages, "grouped_runs", watched)
+    passage = text(2, 200)
+    # Every third text ends within the passage, each at another place.
+    texts = [f"{text(i, 60)} {passage[: 500 + 3 * i if i % 3 == 0 else None]} {text(i + 500, 60)}" for i in range(60)]
+    count = Counter(t[i : i + 400] for t in texts for i in range(len(t) - 399))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in repeated_passages.remove_repeated_passages(table, 400).collect():
+        t = texts[r.doc_id]
+        gone = {j for i in range(len(t) - 399) if count[t[i : i + 400]] > 1 for j in range(i, i + 400)}
+        assert bytes(r.kept).decode() == "".join(c for i, c in enumerate(t) if i not in gone)
+    assert max(sizes, default=0) <= 8
+
+
 def test_near_duplicates_match_brute_force(docs, empty):
     sets = {}
     for doc_id, value, *_ in odd_documents():
