@@ -13,6 +13,8 @@ before its size, before its part within the size, and before it within the part.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +56,8 @@ def targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: fl
 
 
 def mix(
-    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0
+    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """How often the mix takes each document.
 
@@ -62,17 +65,19 @@ def mix(
     per input row: doc_id, size (words; null text: 0), source_size, target (words wanted of
     the source), copies, taken (size * copies). A null source is a source of its own.
     Repeated rows each count. Texts without words take up nothing and are never taken.
+    Columns named in ``carried`` are returned in a struct ``document``.
     The same input and ``seed`` give the same mix, however the rows are partitioned.
     """
     part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
-    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size"), part.alias("part")), "sizes")
+    document = [F.struct(*carried).alias("document")] if carried else []
+    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size"), part.alias("part"), *document), "sizes")
     counts = sized.groupBy("source", "size", "part").agg(F.count("*").alias("n"))
     by_size = counts.groupBy("source", "size").agg(F.sum("n").alias("n"))
     wanted = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
 
     smaller = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
     parts = Window.partitionBy("source", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    rows = Window.partitionBy("source", "size", "part").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+    rows = Window.partitionBy("source", "size", "part").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", *(F.xxhash64("document") for _ in document))
     zero = F.lit(0).cast("long")
     by_size = by_size.select("source", "size", F.coalesce(F.sum("n").over(smaller), zero).alias("before_size"))
     by_part = counts.select("source", "size", "part", F.coalesce(F.sum("n").over(parts), zero).alias("before_part"))
@@ -98,5 +103,6 @@ def mix(
     crossed = F.floor(F.col("offset") + place * F.col("rate")) - F.floor(F.col("offset") + (place - 1) * F.col("rate"))
     copies = F.when(F.col("size") > 0, crossed).otherwise(0).cast("int")
     return placed.select(
-        "doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).cast("long").alias("taken"),
+        *(["document"] if carried else []),
     )

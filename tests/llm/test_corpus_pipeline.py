@@ -1,5 +1,7 @@
 """Pipeline stages on made-up documents whose ids are missing or repeated."""
 
+from collections import Counter
+
 import corpus_pipeline
 from tests.llm.test_corpus_operators import text
 
@@ -10,3 +12,11 @@ def test_one_document_of_each_near_duplicate_group_stays(spark):
     rows = [(1, text(1, 80), "a")] * 3 + [(None, text(1, 80), "a")] * 2 + [(None, text(2, 80), "a")] * 2 + [(1, text(3, 80), "a"), (2, text(4, 80), "b")]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA).repartition(4), "").collect()
     assert sorted(r.text for r in kept) == sorted(text(i, 80) for i in (1, 2, 3, 4))
+
+
+def test_mix_takes_rows_whose_ids_are_missing_or_repeated(spark):
+    ids = {"a": lambda i: i, "b": lambda i: None, "c": lambda i: 1000 + i // 20}
+    rows = [(ids[source](i), text(i, 20), source) for source in ids for i in range(200)]
+    taken = Counter(r.source for r in corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "").collect())
+    # 900 documents' worth is wanted by weights of 5, 2 and 1; the first source gives at most twice its size.
+    assert all(abs(taken[source] - wanted) <= 1 for source, wanted in {"a": 400, "b": 1000 / 3, "c": 500 / 3}.items())
