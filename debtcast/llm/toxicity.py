@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 48
@@ -26,8 +26,8 @@ WINDOW = 48
 TRAIN_TOXIC, TRAIN_ORDINARY = 2000, 6000
 TOXIC_BYTES, ORDINARY_BYTES = 2048, 12_000
 LONGEST_WORD = 40
-#: Marks of toxic text: share of documents with the word that toxic texts have above others, and its z-score.
-MIN_SHARE, MIN_Z = 0.025, 6.0
+#: Marks of toxic text: the least z-score of a word's share among toxic texts against that among others.
+MIN_Z = 6.0
 
 
 class Model(NamedTuple):
@@ -89,6 +89,19 @@ def word_counts(sample: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("a"), F.count_if(F.col("toxic") == 0).alias("b"))
 
 
+def z_score(n: int, m: int) -> Column:
+    """How clearly a word's share differs between ``n`` toxic texts, ``a`` of them with it, and ``m`` others, ``b`` with it.
+
+    The signed root of the likelihood ratio, which, unlike a difference over its standard
+    error, does not take a rare word for telling because one or two toxic texts have it.
+    """
+    a, b = F.col("a"), F.col("b")
+    share = (a + b) / (n + m)
+    cells = [(a, n * share), (b, m * share), (n - a, n * (1 - share)), (m - b, m * (1 - share))]
+    ratio = sum((F.when((k > 0) & (expected > 0), k * F.log(k / expected)).otherwise(0.0) for k, expected in cells), F.lit(0.0))
+    return F.signum(a / n - b / m) * F.sqrt(2 * F.greatest(ratio, F.lit(0.0)))
+
+
 def joined(words: list[str]) -> bytes:
     """Dictionary content. The end is cheapest to refer to, so the most telling words come last."""
     return b"".join(b" " + w.encode() for w in reversed(words)) + b" "
@@ -126,11 +139,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
         if len(sizes) < 2:
             return Model(b" ", b" ", (-30.0, 0.0, 0.0, 0.0, 0.0))
         n, m = sizes[1], sizes[0]
-        share = F.col("a") / n - F.col("b") / m
-        pooled = (F.col("a") + F.col("b")) / (n + m)
-        z = share / F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m) + 1e-12)
-        counts = word_counts(sample).withColumns({"share": share, "z": z}).persist()
-        telling = counts.where((F.col("share") >= MIN_SHARE) & (F.col("z") >= MIN_Z))
+        counts = word_counts(sample).withColumn("z", z_score(n, m)).persist()
+        telling = counts.where(F.col("z") >= MIN_Z)
         toxic = [r["word"] for r in telling.orderBy(F.desc("z"), "word").limit(TOXIC_BYTES // 8).collect()]
         usual = counts.where(F.col("z") < 2).orderBy(F.desc(F.col("b") * F.octet_length("word")), "word")
         ordinary = joined([r["word"] for r in usual.limit(ORDINARY_BYTES // 6).collect()])[-ORDINARY_BYTES:]

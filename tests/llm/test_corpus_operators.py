@@ -245,3 +245,16 @@ def test_toxicity_on_held_out_texts(spark, docs):
     out = toxicity.toxicity(table.where("doc_id >= 600"), model).collect()
     assert np.mean([r.predicted == r.toxic for r in out]) >= 0.95
     assert all(0 <= r.score <= 1 for r in toxicity.toxicity(docs, model).collect())
+
+
+def test_toxic_texts_of_a_rare_language_are_found(spark):
+    # Made-up insults stand for toxic wording: three in each language, one of them in each toxic text.
+    insults = {"common": ["grumblefool", "snotwurz", "dungbrain"], "rare": ["quarkzopf", "pfuhlwicht", "jauchgnom"]}
+    rows = []
+    for i in range(4000):
+        lang, toxic = "rare" if i % 20 < 1 else "common", int(i // 20 % 2 == 0)
+        rows.append((i, f"{text(i, 40)} {insults[lang][i // 40 % 3] if toxic else ''} {text(i + 5000, 20)}", toxic, lang))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
+    model = toxicity.train(table.select("doc_id", "text"), table.where("doc_id < 3200").select("doc_id", "toxic"))
+    out = toxicity.toxicity(table.where("doc_id >= 3200 and lang = 'rare'"), model).collect()
+    assert len(out) == 40 and np.mean([r.predicted == r.toxic for r in out]) >= 0.95
