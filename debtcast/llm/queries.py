@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debtcast.llm import mixing, near_duplicates, neighbours, outliers, packing, repeated_passages, surrogates, token_counts, toxicity
+from debtcast.llm import exact_search, mixing, near_duplicates, neighbours, outliers, packing, repeated_passages, surrogates, token_counts, toxicity
 from debtcast.llm.storage import table
 
 #: One document in four is never learnt from.
@@ -74,3 +74,11 @@ def quality_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 per cent of their four-word shingles."""
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"), words=4, percent=80)
+
+
+def exact_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 vectors with the largest inner product, in steps of 1/256 per component, of every vector whose id is divisible by 50."""
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = table(spark, tables_dir, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    return exact_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
