@@ -68,11 +68,11 @@ def _rooted(nodes: DataFrame) -> DataFrame:
     low = _pivoted(nodes)
     tops = stored(low.where(F.col("position") % BLOCK == 0).select("tree", "block", "top", "members"), "tops")
     if tops.where(F.col("members") > BLOCK).isEmpty():
-        return low.withColumnRenamed("top", "root").drop("block", "position", "members")
-    above = _rooted(tops.select("tree", F.col("block").alias("position"), F.ceil(F.col("members") / BLOCK).alias("members"), F.col("top").alias("digest"), "block"))
-    above = above.select("tree", "block", "root", F.col("siblings").alias("_above"))
+        return low.withColumnRenamed("top", "root").drop("block", "members")
+    above = _rooted(tops.select("tree", F.col("block").alias("position"), F.ceil(F.col("members") / BLOCK).alias("members"), F.col("top").alias("digest")))
+    above = above.select("tree", F.col("position").alias("block"), "root", F.col("siblings").alias("_above"))
     joined = low.drop("top").join(above, ["tree", "block"])
-    return joined.withColumn("siblings", F.concat("siblings", "_above")).drop("_above", "block", "position", "members")
+    return joined.withColumn("siblings", F.concat("siblings", "_above")).drop("_above", "block", "members")
 
 
 def manifest(rows: DataFrame, source: Column, order: Column, digest: Column, keep: Sequence[str] = ()) -> DataFrame:
