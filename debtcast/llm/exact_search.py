@@ -26,11 +26,13 @@ from debtcast.llm.storage import stored
 #: Vectors per block of the index, at most 65,536.
 BLOCK = 16_384
 #: Falling bounds of the passes, as shares of the largest impact; after the last, all postings were seen.
-BOUNDS = (0.12, 0.08, 0.05, 0.02, 0.0)
+BOUNDS = (0.09, 0.05, 0.02, 0.0)
+#: Steps to which the impacts of a list are quantised.
+LEVELS = 256
 #: Share of a block's rows that is scored exactly rather than narrowed further.
 FEW = 0.125
-#: Components up to this size have scores that fit 64 bits, for up to 64 dimensions.
-LARGEST = 2**28
+#: Components up to this size have sums of impacts that fit 64 bits, for up to 1,024 dimensions.
+LARGEST = 2**20
 
 
 @F.arrow_udf(T.BinaryType())
@@ -57,44 +59,43 @@ class Block:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, postings: bytes):
         self.ids, self.rows = ids, vectors.reshape(len(ids), -1).astype(np.int64)
-        self.postings = np.frombuffer(postings, np.uint16).reshape(-1, len(ids))
-        self.values = np.take_along_axis(self.rows.T, self.postings.astype(np.int64), axis=1)
+        dims = self.rows.shape[1]
+        rising = np.frombuffer(postings, np.uint16).reshape(dims, -1).astype(np.intp)
+        values = np.take_along_axis(self.rows.T, rising, axis=1)
+        self.low, self.high = values[:, 0], values[:, -1]
+        #: Lists by falling impact and the impacts, for negative (0) and positive (1) components of a query.
+        self.postings = (rising, rising[:, ::-1].copy())
+        self.impacts = (self.high[:, None] - values, (values - self.low[:, None])[:, ::-1].copy())
+        #: Impacts are quantised to at most ``LEVELS`` steps; ends[sign][d, level] postings are at or above a level.
+        self.step = np.maximum(1, -(-(self.high - self.low + 1) // LEVELS))
+        levels = np.arange(LEVELS + 1)
+        self.ends = tuple(np.stack([np.searchsorted(-impacts, -levels * step, "right") for impacts, step in zip(side, self.step)]) for side in self.impacts)
+        #: A row's sum of impacts and the number of lists it was seen in share one number.
+        self.unit = 1 << int(dims).bit_length()
 
     def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best rows other than the query's own; of equal scores the smaller ids."""
-        count = len(self.ids)
-        low, high = self.values[:, 0], self.values[:, -1]
+        count, lists = len(self.ids), np.flatnonzero(query)
+        weights, signs = np.abs(query[lists]), (query[lists] > 0).astype(int)
         # A score is the sum of impacts, none below zero, and this constant.
-        constant = int((np.where(query > 0, low, high) * query).sum())
-        largest = int((np.abs(query) * (high - low)).max(initial=0))
-        own = self.ids == query_id
-        gained, unseen = np.zeros(count, np.int64), np.full(count, np.count_nonzero(query), np.int64)
-        done = np.where(query > 0, count, 0)
-        members = np.flatnonzero(~own)
+        constant = int((np.where(query > 0, self.low, self.high) * query).sum())
+        largest = int((weights * (self.high - self.low)[lists]).max(initial=0))
+        other = self.ids != query_id
+        members, gained, begin = np.flatnonzero(other), np.zeros(count, np.int64), np.zeros(len(lists), int)
         for share in BOUNDS:
             if len(members) <= max(FEW * count, 4 * k):
                 break
             bound = int(share * largest)
-            for d in np.flatnonzero(query):
-                weight, values, end = query[d], self.values[d], done[d]
-                # Impacts of at least the bound: components far enough from the end of the list that adds nothing.
-                if weight > 0:
-                    begin = np.searchsorted(values, low[d] - (-bound // weight), "left")
-                    segment, done[d] = slice(begin, end), min(begin, end)
-                    base = low[d]
-                else:
-                    stop = np.searchsorted(values, high[d] + (-bound // -weight), "right")
-                    segment, done[d] = slice(end, stop), max(stop, end)
-                    base = high[d]
-                rows = self.postings[d, segment]
-                gained[rows] += (values[segment] - base) * weight
-                unseen[rows] -= 1
-            possible = gained + unseen * bound
-            possible[own] = -1
+            level = np.minimum(bound // (weights * self.step[lists]), LEVELS)
+            end = np.where(signs == 1, self.ends[1][lists, level], self.ends[0][lists, level])
+            for d, sign, weight, first, last in zip(lists.tolist(), signs.tolist(), (weights * self.unit).tolist(), begin.tolist(), end.tolist()):
+                gained[self.postings[sign][d, first:last]] += self.impacts[sign][d, first:last] * weight + 1
+            begin = end
+            possible = gained // self.unit + (len(lists) - gained % self.unit) * bound
+            possible[~other] = -1
             likely = np.argpartition(possible, -2 * k)[-2 * k :]
-            likely = likely[~own[likely]]
-            worst = np.sort(self.rows[likely] @ query)[-k] - constant
-            members = np.flatnonzero((possible >= worst) & ~own)
+            worst = np.sort(self.rows[likely[other[likely]]] @ query)[-k] - constant
+            members = np.flatnonzero((possible >= worst) & other)
         scores = self.rows[members] @ query
         best = np.lexsort((self.ids[members], -scores))[:k]
         return self.ids[members[best]], scores[best]
@@ -140,7 +141,7 @@ def search(found: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` rows with the largest inner product for each query, exactly.
 
-    ``vectors`` has ``vec_id`` and ``vector``, whole numbers of at most 2^28 in size; ``queries`` has the ``vec_id`` of the
+    ``vectors`` has ``vec_id`` and ``vector``, whole numbers of at most 2^20 in size; ``queries`` has the ``vec_id`` of the
     rows that search, each against all rows but its own. Returns query_id, rank (from 1), vec_id, score; of equal scores the
     smaller vec_id comes first. A query with fewer than ``k`` other rows gets them all. Vectors are compared with those of their own length. Null
     and empty vectors, ones with null or larger components, and null ids take no part; of rows with one id

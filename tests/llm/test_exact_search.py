@@ -9,7 +9,7 @@ SCHEMA = "vec_id long, vector array<long>, score int"
 
 
 def expected(rows, asking, k):
-    usable = {i: v for i, v, _ in sorted(rows, key=lambda r: str(r[1]), reverse=True) if i is not None and v and None not in v and max(map(abs, v)) <= 2**28}
+    usable = {i: v for i, v, _ in sorted(rows, key=lambda r: str(r[1]), reverse=True) if i is not None and v and None not in v and max(map(abs, v)) <= 2**20}
     out = []
     for query in asking:
         if query in usable:
@@ -19,7 +19,7 @@ def expected(rows, asking, k):
 
 
 @pytest.mark.parametrize("block", [40, 16_384])
-@pytest.mark.parametrize("spread", [3, 120, 2**27])
+@pytest.mark.parametrize("spread", [3, 120, 2**19])
 def test_search_equals_brute_force(spark, monkeypatch, block, spread):
     """Small spreads have many equal scores; one vector is very common, some are unusable or of another length."""
     monkeypatch.setattr(exact_search, "BLOCK", block)
