@@ -66,7 +66,7 @@ def _schedule_flags(schedules: DataFrame) -> DataFrame:
     )
 
 
-def _shares_ok(short: F.Column, nb: F.Column, tips: F.Column) -> F.Column:
+def shares_ok(short: F.Column, nb: F.Column, tips: F.Column) -> F.Column:
     """All three shares present, finite, in [0, 1] and summing to 1 within 1e-6."""
     each = [is_finite(s) & (s >= 0) & (s <= 1) for s in (short, nb, tips)]
     total_ok = F.abs(short + nb + tips - F.lit(1.0)) <= F.lit(SHARE_TOLERANCE)
@@ -117,7 +117,7 @@ def scenario_validation(scenarios: DataFrame, schedules: DataFrame) -> DataFrame
             ),
         ),
         ("series", F.coalesce(c("n_unknown"), F.lit(0)) > 0),
-        ("shares", any_share & ~_shares_ok(*shares)),
+        ("shares", any_share & ~shares_ok(*shares)),
         ("values", F.coalesce(c("n_bad_values"), F.lit(0)) > 0),
     ]
     failed = F.array_sort(
@@ -273,7 +273,7 @@ def share_validation(scenarios: DataFrame, segments: DataFrame) -> DataFrame:
         "source",
         "input_order",
         (c("short") + c("nb") + c("tips")).alias("total"),
-        _shares_ok(c("short"), c("nb"), c("tips")).alias("valid"),
+        shares_ok(c("short"), c("nb"), c("tips")).alias("valid"),
     )
 
 

@@ -213,6 +213,20 @@ def _candidates(g, cvec, lo, hi):
     return out
 
 
+def best_shares(g, cv, tip_cap: float = TIP_CAP) -> F.Column:
+    """The shares (short, nb, tips) that minimize the scaled squared error, from the sums of X'X and X'y."""
+    bounds = (SHARE_BOUNDS[0], SHARE_BOUNDS[1], (0.0, tip_cap))
+    cands = []
+    for idx, (feasible, vec) in enumerate(_candidates(g, cv, [b[0] for b in bounds], [b[1] for b in bounds])):
+        quad = sum((vec[i] * vec[j] * g[i][j] for i in range(3) for j in range(3)), F.lit(0.0))
+        lin = sum((vec[i] * cv[i] for i in range(3)), F.lit(0.0))
+        obj = quad - F.lit(2.0) * lin
+        cands.append(
+            F.when(feasible & obj.isNotNull(), F.struct(obj.alias("obj"), F.lit(idx).alias("idx"), *[v.alias(b) for v, b in zip(vec, B3)]))
+        )
+    return F.array_min(F.array_compact(F.array(*cands)))
+
+
 def fit_issuance_shares(matrix: DataFrame, tip_cap: float = TIP_CAP) -> DataFrame:
     """Bounded least-squares issuance shares per scenario.
 
@@ -222,9 +236,6 @@ def fit_issuance_shares(matrix: DataFrame, tip_cap: float = TIP_CAP) -> DataFram
     avoid cancellation; ``r2_mixed_scale`` = 1 - objective_rss / TSS.
     """
     c = F.col
-    bounds = (SHARE_BOUNDS[0], SHARE_BOUNDS[1], (0.0, tip_cap))
-    lo = [b[0] for b in bounds]
-    hi = [b[1] for b in bounds]
     scale = matrix.groupBy("scenario_id").agg(F.max(F.abs(c("y"))).alias("_c"))
     scale = scale.withColumn("scale", F.when(c("_c") > 0, c("_c")).otherwise(F.lit(1.0))).drop("_c")
     m = matrix.join(scale, "scenario_id")
@@ -235,18 +246,9 @@ def fit_issuance_shares(matrix: DataFrame, tip_cap: float = TIP_CAP) -> DataFram
     aggs += [F.count(F.lit(1)).alias("n"), F.first("scale").alias("scale")]
     moments = m.groupBy("scenario_id").agg(*aggs)
     g = [[c(f"g{min(i, j)}{max(i, j)}") for j in range(3)] for i in range(3)]
-    cv = [c(f"c{i}") for i in range(3)]
-    cands = []
-    for idx, (feasible, vec) in enumerate(_candidates(g, cv, lo, hi)):
-        quad = sum((vec[i] * vec[j] * g[i][j] for i in range(3) for j in range(3)), F.lit(0.0))
-        lin = sum((vec[i] * cv[i] for i in range(3)), F.lit(0.0))
-        obj = quad - F.lit(2.0) * lin
-        cands.append(
-            F.when(feasible & obj.isNotNull(), F.struct(obj.alias("obj"), F.lit(idx).alias("idx"), *[v.alias(f"s_{b}") for v, b in zip(vec, B3)]))
-        )
-    best = F.array_min(F.array_compact(F.array(*cands)))
+    best = best_shares(g, [c(f"c{i}") for i in range(3)], tip_cap)
     shares = moments.select("scenario_id", "n", "scale", best.alias("best")).select(
-        "scenario_id", "n", "scale", *[c(f"best.s_{b}").alias(f"share_{b}") for b in B3]
+        "scenario_id", "n", "scale", *[c(f"best.{b}").alias(f"share_{b}") for b in B3]
     )
     resid = c("y") - (c("share_short") * c("x_short") + c("share_nb") * c("x_nb") + c("share_tips") * c("x_tips"))
     fitted = matrix.join(shares, "scenario_id")

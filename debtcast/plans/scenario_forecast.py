@@ -1,0 +1,83 @@
+"""Forecast jobs built on one row per scenario: the resolved forecast, its policies, rate shocks and backtests.
+
+The two ledgers are each read once and summed to one entry per portfolio and month; those
+two small tables are stored in the shared checkpoint folder, where the session names one, so
+that nothing later reads the exports again.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from debtcast.functions.calendar import fiscal_year
+from debtcast.operators import interest_ledger, rollforward, scenario_rows, securities
+from debtcast.session import checkpoint_root
+from debtcast.sources.tables import read_table
+
+FLOWS = ("primary_deficit_base", "additional_revenue", "primary_deficit_adj")
+
+
+def _kept(df: DataFrame) -> DataFrame:
+    return df.checkpoint() if checkpoint_root(df.sparkSession) else df
+
+
+class ScenarioForecast:
+    """The forecast of every scenario, from assumption tables and the two monthly histories of its portfolio."""
+
+    def __init__(self, scenarios: DataFrame, schedules: DataFrame, rate_paths: DataFrame, share_segments: DataFrame, monthly_interest: DataFrame, stocks: DataFrame):
+        self.scenarios = scenarios
+        history = scenario_rows.portfolio_history(monthly_interest, stocks)
+        self._tables = (scenarios, schedules, rate_paths, share_segments, history)
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        return _kept(scenario_rows.resolved_scenarios(*self._tables))
+
+    @cached_property
+    def drivers(self) -> DataFrame:
+        return scenario_rows.monthly_drivers(self.resolved)
+
+    def policies(self) -> DataFrame:
+        """The sources that each scenario's forecast uses, and why a scenario is skipped."""
+        return scenario_rows.policies(self.scenarios, self.resolved)
+
+    def trace(self) -> DataFrame:
+        """Monthly debt and interest of every scenario that is not skipped."""
+        columns = rollforward.trace_columns() | {name: F.col("x")[name] for name in FLOWS}
+        return rollforward.traced(self.drivers).select("scenario_id", *[column.alias(name) for name, column in columns.items()])
+
+    def curves(self) -> DataFrame:
+        """The resolved monthly rates, before coupons, and issuance shares: scenario_id, date, rates, shares."""
+        shares = F.struct(*[F.col(f"x.s_{b}").alias(b) for b in scenario_rows.B3])
+        return self.drivers.select("scenario_id", F.explode("steps").alias("x")).select("scenario_id", "x.date", F.col("x.curve").alias("rates"), shares.alias("shares"))
+
+    def rate_shocks(self, shocks: tuple[float, ...] = (-0.01, 0.01)) -> DataFrame:
+        """Interest per scenario, shock and fiscal year with all annual rates moved by each of ``shocks``, beside the unmoved run.
+
+        All runs are carried through one pass over the months. Extra interest is financed and bears interest.
+        """
+        runs = (0.0, *shocks)
+        months = rollforward.traced(self.drivers, runs).withColumn("fiscal_year", fiscal_year(F.col("x.date")))
+        paid = [rollforward.trace_columns(n, shock) for n, shock in enumerate(runs)]
+        sums = [F.sum(c["interest_total"] + c["other_interest"]).alias(f"paid{n}") for n, c in enumerate(paid)]
+        years = months.groupBy("scenario_id", "fiscal_year").agg(*sums, F.first(F.expr("get(gdp, fiscal_year - anchor_fy + 1)")).alias("gdp"))
+        each = [F.struct(F.lit(round(shock * 10_000)).alias("shock_bp"), F.col(f"paid{n}").alias("interest_shocked")) for n, shock in enumerate(shocks, 1)]
+        extra = F.col("interest_shocked") - F.col("interest_base")
+        return (
+            years.select("scenario_id", "fiscal_year", "gdp", F.col("paid0").alias("interest_base"), F.inline(F.array(*each)))
+            .select("scenario_id", "shock_bp", "fiscal_year", "interest_base", "interest_shocked", extra.alias("extra_interest"), F.try_divide(extra, F.col("gdp")).alias("extra_pct_gdp"))
+        )
+
+
+def assumption_tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [read_table(spark, tables_dir, name) for name in ("scenarios", "schedules", "rate_paths", "share_segments")]
+
+
+def scenario_forecast(spark: SparkSession, tables_dir: str) -> ScenarioForecast:
+    """The forecasts from everything that the tables hold."""
+    interest = interest_ledger.monthly_interest_by_category(interest_ledger.clean_interest_lines(read_table(spark, tables_dir, "expense_lines")))
+    stocks = securities.outstanding_by_bucket(securities.securities_detail(read_table(spark, tables_dir, "securities_outstanding")))
+    return ScenarioForecast(*assumption_tables(spark, tables_dir), _kept(interest), _kept(stocks))
