@@ -166,65 +166,36 @@ def matrix_failures(check: DataFrame) -> DataFrame:
     return check.where(~c("passed")).select("scenario_id", reason.alias("reason"))
 
 
-def _candidates(g, cvec, lo, hi):
-    """Closed-form candidate share vectors of the bounded, sum-to-one quadratic problem.
-
-    ``g[i][j]`` are Columns of X'X and ``cvec[i]`` of X'y (scaled). The
-    feasible set is a polygon, so the optimum is the interior stationary
-    point (if inside) or lies on one of the six edges where a share sits on
-    a bound; on an edge the objective is a 1-D quadratic, minimized and
-    clamped to the edge, and both edge ends are also offered.
+def best_shares(squares: str, products: str, tip_cap: float = TIP_CAP) -> F.Column:
+    """The shares (short, nb, tips) that minimize the scaled squared error, from X'X and X'y.
+
+    ``squares`` and ``products`` name array columns. The feasible shares form a polygon, so the optimum
+    is the stationary point inside, or lies on one of the six edges where a share is at a
+    bound. On an edge the error is a parabola, minimized and clamped to the edge, whose ends are also tried.
     """
-    out = []
-    # Interior: s3 = 1 - s1 - s2, normal equations of the reduced 2x2 problem.
-    h11 = g[0][0] - 2 * g[0][2] + g[2][2]
-    h12 = g[0][1] - g[0][2] - g[1][2] + g[2][2]
-    h22 = g[1][1] - 2 * g[1][2] + g[2][2]
-    r1 = cvec[0] - cvec[2] - (g[0][2] - g[2][2])
-    r2 = cvec[1] - cvec[2] - (g[1][2] - g[2][2])
-    det = h11 * h22 - h12 * h12
-    ok = F.abs(det) > F.lit(1e-12) * (F.abs(h11 * h22) + F.abs(h12 * h12) + F.lit(1e-300))
-    s1 = F.when(ok, (r1 * h22 - r2 * h12) / det)
-    s2 = F.when(ok, (r2 * h11 - r1 * h12) / det)
-    s3 = F.lit(1.0) - s1 - s2
-    eps = F.lit(1e-12)
-    inside = ok
-    for s, (a, b) in zip((s1, s2, s3), zip(lo, hi)):
-        inside = inside & (s >= F.lit(a) - eps) & (s <= F.lit(b) + eps)
-    out.append((inside, (s1, s2, s3)))
-    # Edges: share i fixed at a bound, shares j and k share the rest.
-    for i in range(3):
-        j, k = [x for x in range(3) if x != i]
-        for bound in (lo[i], hi[i]):
-            m = 1.0 - bound
-            a = max(lo[j], m - hi[k])
-            b = min(hi[j], m - lo[k])
-            if a > b + 1e-15:
-                continue
-            den = g[j][j] - 2 * g[j][k] + g[k][k]
-            num = cvec[j] - cvec[k] - F.lit(bound) * (g[i][j] - g[i][k]) - F.lit(m) * (g[j][k] - g[k][k])
-            stat = F.when(den > 0, num / den).otherwise(F.lit(a))
-            for sj in (F.least(F.greatest(stat, F.lit(a)), F.lit(b)), F.lit(a), F.lit(b)):
-                vec = [None, None, None]
-                vec[i] = F.lit(bound)
-                vec[j] = sj
-                vec[k] = F.lit(m) - sj
-                out.append((F.lit(True), tuple(vec)))
-    return out
-
-
-def best_shares(g, cv, tip_cap: float = TIP_CAP) -> F.Column:
-    """The shares (short, nb, tips) that minimize the scaled squared error, from the sums of X'X and X'y."""
-    bounds = (SHARE_BOUNDS[0], SHARE_BOUNDS[1], (0.0, tip_cap))
-    cands = []
-    for idx, (feasible, vec) in enumerate(_candidates(g, cv, [b[0] for b in bounds], [b[1] for b in bounds])):
-        quad = sum((vec[i] * vec[j] * g[i][j] for i in range(3) for j in range(3)), F.lit(0.0))
-        lin = sum((vec[i] * cv[i] for i in range(3)), F.lit(0.0))
-        obj = quad - F.lit(2.0) * lin
-        cands.append(
-            F.when(feasible & obj.isNotNull(), F.struct(obj.alias("obj"), F.lit(idx).alias("idx"), *[v.alias(b) for v, b in zip(vec, B3)]))
-        )
-    return F.array_min(F.array_compact(F.array(*cands)))
+    g, v = squares, products
+    low, high = [[bound[side] for bound in (*SHARE_BOUNDS[:2], (0.0, tip_cap))] for side in (0, 1)]
+    edges = []
+    for i, (j, k) in enumerate(((1, 2), (0, 2), (0, 1))):
+        for fixed in (low[i], high[i]):
+            ends = max(low[j], 1 - fixed - high[k]), min(high[j], 1 - fixed - low[k])
+            if ends[0] <= ends[1] + 1e-15:
+                edges.append(f"struct({len(edges)} as n, {i} as i, {j} as j, {k} as k, {fixed!r}D as fixed, {ends[0]!r}D as a, {ends[1]!r}D as b)")
+    curve = f"({g}[e.j][e.j] - 2 * {g}[e.j][e.k] + {g}[e.k][e.k])"
+    slope = f"({v}[e.j] - {v}[e.k] - e.fixed * ({g}[e.i][e.j] - {g}[e.i][e.k]) - (1 - e.fixed) * ({g}[e.j][e.k] - {g}[e.k][e.k]))"
+    points = f"array(greatest(least(if({curve} > 0, {slope} / {curve}, e.a), e.b), e.a), e.a, e.b)"
+    share = "array(if(e.i = 0, e.fixed, p), if(e.i = 1, e.fixed, if(e.i = 0, p, 1 - e.fixed - p)), if(e.i = 2, e.fixed, 1 - e.fixed - p))"
+    on_edges = f"flatten(transform(array({', '.join(edges)}), e -> transform({points}, (p, q) -> struct(3 * e.n + q + 1 as n, {share} as s))))"
+    # Inside, tips follow from the other two, which leaves two equations.
+    h11, h12, h22 = f"({g}[0][0] - 2 * {g}[0][2] + {g}[2][2])", f"({g}[0][1] - {g}[0][2] - {g}[1][2] + {g}[2][2])", f"({g}[1][1] - 2 * {g}[1][2] + {g}[2][2])"
+    r1, r2 = f"({v}[0] - {v}[2] - {g}[0][2] + {g}[2][2])", f"({v}[1] - {v}[2] - {g}[1][2] + {g}[2][2])"
+    det = f"({h11} * {h22} - {h12} * {h12})"
+    solved = f"if(abs({det}) > 1e-12D * (abs({h11} * {h22}) + {h12} * {h12} + 1e-300D), array(({r1} * {h22} - {r2} * {h12}) / {det}, ({r2} * {h11} - {r1} * {h12}) / {det}), null)"
+    inside = f"transform(array({solved}), s -> struct(0 as n, array(s[0], s[1], 1 - s[0] - s[1]) as s))"
+    bounded = " and ".join(f"c.s[{i}] between {low[i]!r}D - 1e-12D and {high[i]!r}D + 1e-12D" for i in range(3))
+    quad = " + ".join(f"c.s[{i}] * (c.s[0] * {g}[{i}][0] + c.s[1] * {g}[{i}][1] + c.s[2] * {g}[{i}][2] - 2 * {v}[{i}])" for i in range(3))
+    best = f"array_min(transform(filter(concat({inside}, {on_edges}), c -> {bounded}), c -> struct({quad} as error, c.n, c.s)))"
+    return F.expr(f"transform(array({best}), b -> struct(b.s[0] as short, b.s[1] as nb, b.s[2] as tips))[0]")
 
 
 def fit_issuance_shares(matrix: DataFrame, tip_cap: float = TIP_CAP) -> DataFrame:
@@ -245,9 +216,9 @@ def fit_issuance_shares(matrix: DataFrame, tip_cap: float = TIP_CAP) -> DataFram
     aggs += [F.sum(xs[i] * ys).alias(f"c{i}") for i in range(3)]
     aggs += [F.count(F.lit(1)).alias("n"), F.first("scale").alias("scale")]
     moments = m.groupBy("scenario_id").agg(*aggs)
-    g = [[c(f"g{min(i, j)}{max(i, j)}") for j in range(3)] for i in range(3)]
-    best = best_shares(g, [c(f"c{i}") for i in range(3)], tip_cap)
-    shares = moments.select("scenario_id", "n", "scale", best.alias("best")).select(
+    squares = F.array(*[F.array(*[c(f"g{min(i, j)}{max(i, j)}") for j in range(3)]) for i in range(3)])
+    moments = moments.select("scenario_id", "n", "scale", squares.alias("squares"), F.array("c0", "c1", "c2").alias("products"))
+    shares = moments.select("scenario_id", "n", "scale", best_shares("squares", "products", tip_cap).alias("best")).select(
         "scenario_id", "n", "scale", *[c(f"best.{b}").alias(f"share_{b}") for b in B3]
     )
     resid = c("y") - (c("share_short") * c("x_short") + c("share_nb") * c("x_nb") + c("share_tips") * c("x_tips"))

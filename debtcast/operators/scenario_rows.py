@@ -100,17 +100,21 @@ def _calibrated(t: DataFrame) -> DataFrame:
     finite = F.forall("_matrix", lambda s: is_finite(s["y"]) & is_finite(s["short"]) & is_finite(s["nb"]) & is_finite(s["tips"]))
     t = once(t, {"_fits": finite & F.expr("coalesce(array_max(_matrix.nb) > array_min(_matrix.nb), false)"), "_scale": F.expr("coalesce(nullif(array_max(transform(_matrix, s -> abs(s.y))), 0D), 1D)")})
 
-    def moment(a: str, b: str) -> F.Column:
-        return F.expr(f"if(_fits, aggregate(_matrix, 0D, (a, s) -> a + (s.{a} / _scale) * (s.{b} / _scale)), null)")
+    scaled = "transform(_matrix, s -> array(s.short / _scale, s.nb / _scale, s.tips / _scale, s.y / _scale))"
+    t = once(t, {"_scaled": F.expr(scaled)})
+    product = "aggregate(_scaled, 0D, (a, s) -> a + s[i] * s[j])"
+    t = once(t, {"_squares": F.expr(f"transform(array(0, 1, 2), i -> transform(array(0, 1, 2), j -> {product}))"), "_products": F.expr(f"transform(array(0, 1, 2), i -> {product.replace('s[j]', 's[3]')})")})
+    return once(t, {"fit": F.when(c("_fits"), calibration.best_shares("_squares", "_products"))})
 
-    pairs = {(i, j): f"_g{i}{j}" for i in range(3) for j in range(i, 3)}
-    t = once(t, {name: moment(B3[i], B3[j]) for (i, j), name in pairs.items()} | {f"_c{i}": moment(B3[i], "y") for i in range(3)})
-    squares = [[c(pairs[min(i, j), max(i, j)]) for j in range(3)] for i in range(3)]
-    return once(t, {"fit": F.when(c("_fits"), calibration.best_shares(squares, [c(f"_c{i}") for i in range(3)]))})
 
-
-def _sources(t: DataFrame) -> DataFrame:
+def _sources(t: DataFrame, constant: bool) -> DataFrame:
     """Adds the source of rates and shares, and the reason why a scenario cannot be forecast."""
+    if constant:
+        t = t.withColumns({
+            "rate_source": F.expr(f"if({_present('rate')}, 'constant', null)"),
+            "target_source": F.expr(f"if({_present('share')}, 'constant', null)"), "share_source": F.expr(f"if({_present('share')}, 'fixed', null)"),
+        })
+        return t.withColumn("skip_reason", F.expr(f"case when not ({_present('stock')}) then 'stock' when rate_source is null then 'rates' when share_source is null then 'shares' end"))
     months = "transform(sequence(0, horizon_months - 1), m -> add_months(anchor_month, m))"
     fiscal = [f"series['rate_{b}'] is not null" for b in B3]
     path_ok = f"size(array_distinct(path.date)) = size(path) and forall(path, p -> p.finite) and size(array_except({months}, path.date)) = 0"
@@ -121,15 +125,15 @@ def _sources(t: DataFrame) -> DataFrame:
     t = t.withColumn("share_source", F.expr("case when segments is not null then 'segments' when target_source is null then null when transition_enabled then 'transition' else 'fixed' end"))
     rates_ok = f"case rate_source when 'fiscal' then {' and '.join(fiscal)} when 'path' then {path_ok} when 'constant' then true else false end"
     shares_ok = "case share_source when 'segments' then forall(segments, g -> g.valid) else share_source is not null end"
-    lacks_stock = " or ".join(f"stock_{b} is null" for b in B3)
-    return t.withColumn("skip_reason", F.expr(f"case when {lacks_stock} then 'stock' when not ({rates_ok}) then 'rates' when not ({shares_ok}) then 'shares' end"))
+    return t.withColumn("skip_reason", F.expr(f"case when not ({_present('stock')}) then 'stock' when not ({rates_ok}) then 'rates' when not ({shares_ok}) then 'shares' end"))
 
 
-def resolved_scenarios(scenarios: DataFrame, schedules: DataFrame, rate_paths: DataFrame, share_segments: DataFrame, history: DataFrame) -> DataFrame:
+def resolved_scenarios(scenarios: DataFrame, schedules: DataFrame, rate_paths: DataFrame, share_segments: DataFrame, history: DataFrame, constant: bool = False) -> DataFrame:
     """Every valid scenario in one row: settings, schedules, rate path, segments, calibration, and its policy.
 
     The policy is ``rate_source``, ``share_source``, ``target_source`` and, where the scenario cannot be forecast, ``skip_reason``.
     A source that a scenario gives is never replaced by a lower one; if it is unusable, the scenario is skipped.
+    With ``constant``, all but the constant rates and shares is left aside.
     """
     c = F.col
     norm = assumptions.normalize_scenarios(scenarios, assumptions.scenario_validation(scenarios, schedules))
@@ -141,7 +145,7 @@ def resolved_scenarios(scenarios: DataFrame, schedules: DataFrame, rate_paths: D
     segment = F.struct(month_start(c("segment_start")).alias("start"), "input_order", *B3, valid.alias("valid"))
     segments = share_segments.groupBy("scenario_id").agg(F.sort_array(F.collect_list(segment)).alias("segments"))
     t = norm.join(series, "scenario_id", "left").join(path, "scenario_id", "left").join(segments, "scenario_id", "left").join(history, "portfolio_id", "left")
-    return _sources(_calibrated(t))
+    return _sources(_calibrated(t), constant)
 
 
 def policies(scenarios: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ security, which spreads a hot portfolio out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtcast.functions.calendar import arrived_late
@@ -263,3 +263,45 @@ def snapshot_late_arrival_impact(raw: DataFrame, days: int = 30) -> DataFrame:
         (total_f - total_o).alias("revision_total"),
         F.coalesce(F.col("late_rows"), F.lit(0)).cast("long").alias("late_rows"),
     )
+
+
+def observed_flows(detail: DataFrame) -> DataFrame:
+    """What each bucket issued and redeemed between a portfolio's successive snapshots.
+
+    ``detail`` is the output of :func:`securities_detail`. A holding is a security within one bucket. Between two
+    snapshots it is ``issued`` (never held before), ``returned`` (held before, but not in the last one), ``redeemed`` (never
+    held again), ``missing`` (absent now, back later) or ``revalued`` (held in both). So closing = opening + issued + returned -
+    redeemed - missing + revalued. One row per snapshot but the first and bucket with holdings in it or the one before.
+
+    Each holding looks only at its own snapshots, at most one per month, and tells what it adds to
+    this snapshot and to the next one; these entries are then summed with map-side combining.
+    """
+    c = F.col
+    held = detail.where(c("bucket").isin(*BUCKETS))
+    by_date = Window.partitionBy("portfolio_id").orderBy("record_date")
+    snapshots = held.select("portfolio_id", "record_date").distinct().select(
+        "portfolio_id", "record_date", F.row_number().over(by_date).alias("n"), F.lead("record_date").over(by_date).alias("next_date")
+    )
+    own = Window.partitionBy("portfolio_id", "bucket", "security_id").orderBy("n")
+    rows = held.join(snapshots, ["portfolio_id", "record_date"]).select(
+        "portfolio_id", "bucket", "record_date", "next_date", "n", c("outstanding").alias("amount"),
+        F.lag("n").over(own).alias("before"), F.lag("outstanding").over(own).alias("was"), F.lead("n").over(own).alias("after"),
+    )
+    amount, nothing = c("amount"), F.lit(0.0)
+    names = ("opening", "issued", "returned", "redeemed", "missing", "revalued", "closing")
+
+    def entry(date: F.Column, **amounts: F.Column) -> F.Column:
+        return F.struct(date.alias("date"), *[amounts.get(name, nothing).alias(name) for name in names])
+
+    now = entry(
+        c("record_date"), closing=amount, issued=F.when(c("before").isNull(), amount).otherwise(nothing),
+        returned=F.when(c("before") < c("n") - 1, amount).otherwise(nothing), revalued=F.when(c("before") == c("n") - 1, amount - c("was")).otherwise(nothing),
+    )
+    later = entry(
+        c("next_date"), opening=amount, redeemed=F.when(c("after").isNull(), amount).otherwise(nothing), missing=F.when(c("after") > c("n") + 1, amount).otherwise(nothing)
+    )
+    entries = F.array(F.when(c("n") > 1, now), F.when(c("next_date").isNotNull(), later))
+    sums = rows.select("portfolio_id", "bucket", F.inline(F.array_compact(entries))).groupBy("portfolio_id", c("date").alias("record_date"), "bucket").agg(
+        *[F.sum(name).alias(name) for name in names]
+    )
+    return sums.withColumn("decay", F.try_divide(c("redeemed"), c("opening")))

@@ -148,8 +148,8 @@ def inflation_index_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def policy_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rate and share sources chosen per scenario."""
-    return forecast.policy_resolution(_m(spark, tables_dir))
+    """Rate and share sources of every scenario's forecast, and why a scenario is skipped."""
+    return forecast.scenario_forecast(spark, tables_dir).policies()
 
 
 # Flows -----------------------------------------------------------------------
@@ -228,7 +228,17 @@ def debt_roll_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly trace under the resolved rate and share policies."""
-    return forecast.interest_forecast(_m(spark, tables_dir))
+    return forecast.scenario_forecast(spark, tables_dir).trace()
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts from what was known before their first month, against the interest posted since."""
+    return forecast.backtest(spark, tables_dir)
+
+
+def rate_shock_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interest per fiscal year if all rates are one percentage point lower or higher."""
+    return forecast.scenario_forecast(spark, tables_dir).rate_shocks()
 
 
 def annual_interest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,6 +412,11 @@ def securities_restatement_upsert(spark: SparkSession, tables_dir: str) -> DataF
     return securities.restatement_upsert(_m(spark, tables_dir).securities_outstanding)
 
 
+def observed_debt_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each bucket issued and redeemed between successive snapshots."""
+    return securities.observed_flows(_m(spark, tables_dir).securities_detail)
+
+
 def snapshot_late_arrival_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revision of each snapshot's bucket stocks through rows delivered 30 days or more late."""
     return securities.snapshot_late_arrival_impact(_m(spark, tables_dir).securities_outstanding)

@@ -1,41 +1,32 @@
-"""The full forecast under resolved policies agrees with the constant-policy roll-forward where they coincide."""
+"""The forecast under resolved policies agrees with the constant-policy roll-forward where they coincide."""
 
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from debtcast.plans import forecast, jobs
-from debtcast.plans.model import DebtModel
+from debtcast.plans import jobs
 from tests.frames import diff
 
 
 @pytest.fixture(scope="module")
 def tables(data_root):
-    return os.path.join(data_root, "sf0.01")
+    return os.path.join(data_root, "sf0.1")
 
 
 def test_constant_policy_scenarios_match_the_roll_forward(spark, tables):
-    m = DebtModel(spark, tables)
-    policy = forecast.policy_resolution(m)
-    same = policy.where(
-        (F.col("rate_source") == "constant") & (F.col("share_source") == "fixed") & (F.col("target_source") == "constant")
-    ).select("scenario_id")
-    full = forecast.interest_forecast(m).join(same, "scenario_id", "left_semi")
+    policy = jobs.policy_resolution(spark, tables)
+    same = policy.where("skip_reason is null and rate_source = 'constant' and share_source = 'fixed' and target_source = 'constant'").select("scenario_id")
     base = jobs.debt_roll_forward(spark, tables).join(same, "scenario_id", "left_semi")
-    got = full.select(*base.columns).toPandas()
-    want = base.toPandas()
-    assert diff(got, want, rel=1e-9) is None
-
-
-def test_every_scenario_is_forecast_or_reported_skipped(spark, tables):
-    m = DebtModel(spark, tables)
-    policy = forecast.policy_resolution(m)
-    traced = forecast.interest_forecast(m).select("scenario_id").distinct()
-    skipped = forecast.skipped_scenarios(m, policy).select("scenario_id")
-    ids = {r[0] for r in traced.union(skipped).collect()}
-    assert ids == {r[0] for r in m.scenarios.select("scenario_id").collect()}
-    assert traced.join(skipped, "scenario_id").count() == 0
+    full = jobs.interest_forecast(spark, tables).select(*base.columns).join(same, "scenario_id", "left_semi").toPandas()
+    assert len(full) and diff(full, base.toPandas(), rel=1e-9) is None
+
+
+def test_every_scenario_is_forecast_or_skipped_for_a_reason(spark, tables):
+    traced = {r[0] for r in jobs.interest_forecast(spark, tables).select("scenario_id").distinct().collect()}
+    policy = jobs.policy_resolution(spark, tables).collect()
+    assert traced == {r.scenario_id for r in policy if r.skip_reason is None}
+    assert len(policy) == spark.read.parquet(os.path.join(tables, "scenarios.parquet")).count()
 
 
 def test_checklist_has_every_check_for_every_scenario(spark, tables):
