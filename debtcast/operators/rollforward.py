@@ -7,13 +7,11 @@ Per scenario and month, from the opening stocks:
     gfn          = deficit + sum(interest_b) + other + sum(redemption_b)
     next stock_b = stock_b - redemption_b + share_b * gfn
 
-Each month depends on the previous one through all three stocks, so no
-window aggregate expresses it. Instead each scenario's months are collected
-into one array (bounded by its horizon), sorted by month number and folded
-with Spark's ``aggregate`` higher-order function, which keeps the work in
-the JVM. The fold only carries the opening stocks; every other column is a
-plain projection of the exploded result, so it runs in generated code.
-One shuffle by scenario feeds the fold.
+Each month depends on the previous one through all three stocks, so no window
+aggregate expresses it. Instead each scenario is one row with an array of months, which
+Spark's ``aggregate`` function folds in the JVM. The fold only carries the opening stocks;
+every other column is a plain projection of the exploded result. Several runs that differ
+in their rates share one fold.
 """
 
 from __future__ import annotations
@@ -23,22 +21,6 @@ from pyspark.sql import functions as F
 
 B3 = ("short", "nb", "tips")
 
-DRIVER_COLUMNS = (
-    "scenario_id",
-    "m",
-    "date",
-    "r_short",
-    "r_nb",
-    "r_tips",
-    "s_short",
-    "s_nb",
-    "s_tips",
-    "decay_nb",
-    "decay_tips",
-    "deficit",
-    "other",
-)
-
 TRACE_COLUMNS = (
     "scenario_id",
     "date",
@@ -86,77 +68,6 @@ def _month(stock: dict[str, Column], x) -> dict[str, Column]:
     }
 
 
-def roll_forward(drivers: DataFrame, opening: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Monthly trace per scenario from a drivers table and opening stocks.
-
-    ``drivers`` has one row per scenario and month with the columns of
-    ``DRIVER_COLUMNS`` (rates as annual fractions, shares, monthly decays,
-    and the deficit and other-interest flows; null flows count as 0).
-    ``opening`` has ``scenario_id, stock_short, stock_nb, stock_tips``.
-    Rows show opening stocks. ``extra`` driver columns are carried through.
-    """
-    step_cols = [c for c in DRIVER_COLUMNS if c != "scenario_id"] + list(extra)
-    steps = drivers.groupBy("scenario_id").agg(
-        F.array_sort(F.collect_list(F.struct(*step_cols))).alias("steps")
-    )
-    t = steps.join(opening.select("scenario_id", "stock_short", "stock_nb", "stock_tips"), "scenario_id")
-    state_type = "struct<short:double,nb:double,tips:double>"
-    init = F.struct(
-        F.col("stock_short").cast("double").alias("short"),
-        F.col("stock_nb").cast("double").alias("nb"),
-        F.col("stock_tips").cast("double").alias("tips"),
-        F.array().cast(f"array<{state_type}>").alias("opened"),
-    )
-
-    def fold(acc, x):
-        stock = {b: acc[b] for b in B3}
-        nxt = _month(stock, x)["next"]
-        opened = F.concat(acc["opened"], F.array(F.struct(*[acc[b].alias(b) for b in B3])))
-        return F.struct(*[nxt[b].alias(b) for b in B3], opened.alias("opened"))
-
-    states = F.aggregate(F.col("steps"), init, fold, lambda acc: acc["opened"])
-    zipped = t.select("scenario_id", F.arrays_zip(F.col("steps").alias("x"), states.alias("o")).alias("z"))
-    rows = zipped.select("scenario_id", F.inline("z"))
-    x = F.col("x")
-    o = F.col("o")
-    stock = {b: o[b] for b in B3}
-    mth = _month(stock, x)
-    return rows.select(
-        "scenario_id",
-        x["date"].alias("date"),
-        *[stock[b].alias(f"stock_{b}") for b in B3],
-        *[mth["interest"][b].alias(f"interest_{b}") for b in B3],
-        mth["interest_total"].alias("interest_total"),
-        mth["other"].alias("other_interest"),
-        *[x[f"s_{b}"].alias(f"shares_{b}") for b in B3],
-        mth["gfn"].alias("gfn"),
-        *[mth["redeem"][b].alias(f"redemptions_{b}") for b in B3],
-        mth["redemptions_total"].alias("redemptions_total"),
-        *[x[e].alias(e) for e in extra],
-    )
-
-
-def constant_drivers(
-    norm: DataFrame, spine: DataFrame, rates: DataFrame, shares: DataFrame, net: DataFrame, other: DataFrame
-) -> DataFrame:
-    """Drivers from per-month rates and shares tables plus the flows.
-
-    Non-null coupons replace the NB and TIPS rates, for the whole stock.
-    """
-    c = F.col
-    t = spine.select("scenario_id", "m", "date")
-    t = t.join(
-        norm.select("scenario_id", "decay_nb", "decay_tips", "coupon_nb", "coupon_tips"), "scenario_id"
-    )
-    t = t.join(rates.select("scenario_id", "date", *[c(b).alias(f"r_{b}") for b in B3]), ["scenario_id", "date"])
-    t = t.join(shares.select("scenario_id", "date", *[c(b).alias(f"s_{b}") for b in B3]), ["scenario_id", "date"])
-    t = t.join(net.select("scenario_id", "date", c("primary_deficit_adj").alias("deficit"), "primary_deficit_base", "additional_revenue", "primary_deficit_adj"), ["scenario_id", "date"], "left")
-    t = t.join(other.select("scenario_id", "date", c("other_interest").alias("other")), ["scenario_id", "date"], "left")
-    return t.withColumn("r_nb", F.coalesce(c("coupon_nb"), c("r_nb"))).withColumn(
-        "r_tips", F.coalesce(c("coupon_tips"), c("r_tips"))
-    )
-
-
 #: Months that one step of the outer fold carries forward.
 SPAN = 48
 

@@ -31,6 +31,7 @@ from debtcast.operators import (
     rollforward,
     securities,
 )
+from debtcast.plans import forecast
 from debtcast.session import checkpoint_root
 from debtcast.sources.tables import read_table
 
@@ -254,7 +255,7 @@ class DebtModel:
     @cached_property
     def trace(self) -> DataFrame:
         """Trace at constant rates and fixed shares, for scenarios that have both."""
-        drivers = rollforward.constant_drivers(
-            self.norm, self.spine, self.rates_constant, self.shares_fixed, self.net_deficit, self.other_interest
+        found = forecast.ScenarioForecast(
+            self.scenarios, self.schedules, self.rate_paths, self.share_segments, self.monthly_interest, self.stocks, constant=True
         )
-        return self._cut(rollforward.roll_forward(drivers, self.opening_balances))
+        return self._cut(found.trace().select(*rollforward.TRACE_COLUMNS))
