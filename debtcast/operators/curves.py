@@ -73,7 +73,8 @@ def gdp_fiscal_back_filled(norm: DataFrame, schedules: DataFrame, first_years: D
     """Fiscal GDP extended back to ``first_years`` (scenario_id, first_year) for charts over history.
 
     Growth before the first listed year takes the first listed value, so
-    GDP is compounded backwards over history with that rate.
+    GDP is compounded backwards over history with that rate. Without any
+    growth GDP is the anchor value in every year.
     """
     c = F.col
     yrs = horizon_years(norm).join(norm.select("scenario_id", "anchor_fy"), "scenario_id").join(
@@ -84,9 +85,8 @@ def gdp_fiscal_back_filled(norm: DataFrame, schedules: DataFrame, first_years: D
     given = normalized_schedules(schedules).where(c("series") == "gdp_growth").join(
         norm.select("scenario_id"), "scenario_id", "left_semi"
     ).groupBy("scenario_id", "year").agg(F.first("value").alias("value"))
-    needed = dense.join(given.select("scenario_id").distinct(), "scenario_id", "left_semi")
-    growth = fill_years(given, needed, ["scenario_id"]).select(
-        "scenario_id", c("year").alias("fiscal_year"), c("value").alias("g")
+    growth = fill_years(given, dense, ["scenario_id"]).select(
+        "scenario_id", c("year").alias("fiscal_year"), F.coalesce(c("value"), F.lit(0.0)).alias("g")
     )
     return compound_gdp(norm, dense.withColumnRenamed("year", "fiscal_year"), growth)
 

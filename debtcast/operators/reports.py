@@ -418,6 +418,19 @@ def report_series(trace: DataFrame, annual: DataFrame, splice: DataFrame, gdp_hi
     return out.select("scenario_id", "chart", "frame", "year", "date", c("p.series").alias("series"), c("p.value").alias("value"))
 
 
+def interest_gdp_share_series(splice: DataFrame, gdp_history: DataFrame) -> DataFrame:
+    """Spliced annual interest in trillions and as a share of GDP, over all of history and forecast.
+
+    ``gdp_history`` (scenario_id, frame, year, gdp) reaches back over the years of history.
+    """
+    c = F.col
+    return splice.join(gdp_history, ["scenario_id", "frame", "year"], "left").select(
+        "scenario_id", "frame", "year", "gdp",
+        *[(c(side) / F.lit(1e6)).alias(f"{side}_trn") for side in ("historical", "forward")],
+        *[safe_div(c(side), c("gdp")).alias(f"{side}_share") for side in ("historical", "forward")],
+    )
+
+
 def history_year_span(fy_totals: DataFrame, cy_totals: DataFrame) -> DataFrame:
     """Earliest history year per portfolio over both frames."""
     h = _history_by_frame(fy_totals, cy_totals)

@@ -309,15 +309,24 @@ def scenario_interest_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.scenario_interest_spread(reports.annual_interest_report(m.trace, m.frame_gdp), m.norm)
 
 
+def _gdp_over_history(m: DebtModel) -> DataFrame:
+    """GDP per frame and year, from the first year of a portfolio's history on."""
+    first = reports.history_year_span(m.fy_totals, m.cy_totals)
+    first = m.norm.select("scenario_id", "portfolio_id").join(first, "portfolio_id").select("scenario_id", "first_year")
+    return curves.gdp_by_frame(curves.gdp_calendar(curves.gdp_fiscal_back_filled(m.norm, m.schedules, first)))
+
+
 def report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbers behind the report charts."""
     m = _m(spark, tables_dir)
     annual = reports.annual_interest_report(m.trace, m.frame_gdp)
-    splice = _splice(m)
-    first = reports.history_year_span(m.fy_totals, m.cy_totals)
-    first = m.norm.select("scenario_id", "portfolio_id").join(first, "portfolio_id").select("scenario_id", "first_year")
-    gdp_hist = curves.gdp_by_frame(curves.gdp_calendar(curves.gdp_fiscal_back_filled(m.norm, m.schedules, first)))
-    return reports.report_series(m.trace, annual, splice, gdp_hist)
+    return reports.report_series(m.trace, annual, _splice(m), _gdp_over_history(m))
+
+
+def interest_gdp_share_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual interest in trillions and as a share of GDP over history and forecast."""
+    m = _m(spark, tables_dir)
+    return reports.interest_gdp_share_series(_splice(m), _gdp_over_history(m))
 
 
 def acceptance_checklist(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -260,6 +260,28 @@ def merge_restatement_batch(batch: DataFrame, batch_id: int, table_dir: str) ->
     _write_batch(_latest_delivery(batch.select(*RESTATED_COLUMNS)), table_dir, batch_id)
 
 
+def _compacted_dir(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}-compacted"
+
+
+def _compacted_up_to(spark: SparkSession, table_dir: str) -> int:
+    """The last micro-batch that the newest finished compaction covers, or -1."""
+    pointer = _read_log(spark, f"{_compacted_dir(table_dir)}/pointer", T.StructType([T.StructField(BATCH, T.LongType())]))
+    return pointer.agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
+
+
+def compact_securities(spark: SparkSession, table_dir: str, batch_id: int) -> None:
+    """Merge the current table as of micro-batch ``batch_id`` into a new base, and point readers to it.
+
+    Readers follow the pointer, which is written last. After a stop halfway they use the base before, and a
+    repeated compaction replaces its unfinished files. Log partitions that a base covers are no longer read and may be expired.
+    """
+    if _compacted_up_to(spark, table_dir) >= batch_id:
+        return
+    _write_batch(current_securities(spark, table_dir, batch_id), f"{_compacted_dir(table_dir)}/base", batch_id)
+    spark.range(1).select(F.lit(batch_id).cast("long").alias(BATCH)).write.mode("append").parquet(f"{_compacted_dir(table_dir)}/pointer")
+
+
 def start_restatement_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -267,24 +289,37 @@ def start_restatement_stream(
     progress_dir: str,
     trigger: dict | None = None,
     files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Start merging securities deliveries into a current table in ``table_dir`` (see ``start_interest_stream``).
 
     Each micro-batch stores its latest row per key; because the kept row is
     the maximum of one ordering over every delivery, the current table does
     not depend on the order or grouping of deliveries, and a replayed batch
-    rewrites only its own partition.
+    rewrites only its own partition. After every ``compact_every`` batches the
+    table is compacted, so that readers merge at most that many partitions.
     """
     deliveries = read_deliveries(spark, landing_dir, "securities_outstanding", files_per_trigger)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_restatement_batch(batch, batch_id, table_dir)
+        if (batch_id + 1) % compact_every == 0:
+            compact_securities(batch.sparkSession, table_dir, batch_id)
+
     writer = (
-        deliveries.writeStream.foreachBatch(lambda df, batch_id: merge_restatement_batch(df, batch_id, table_dir))
+        deliveries.writeStream.foreachBatch(merge)
         .option("checkpointLocation", progress_dir)
         .queryName("securities_restatement_upsert")
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def current_securities(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current securities table: one row per portfolio, snapshot and security."""
+def current_securities(spark: SparkSession, table_dir: str, batch_id: int | None = None) -> DataFrame:
+    """The current securities table: one row per portfolio, snapshot and security, as of a micro-batch or the last one."""
     schema = T.StructType([f for f in SCHEMAS["securities_outstanding"].fields] + [T.StructField(BATCH, T.LongType())])
-    return _latest_delivery(_read_log(spark, table_dir, schema).drop(BATCH))
+    covered = _compacted_up_to(spark, table_dir)
+    base = _read_log(spark, f"{_compacted_dir(table_dir)}/base", schema).where(F.col(BATCH) == covered)
+    log = _read_log(spark, table_dir, schema).where(F.col(BATCH) > covered)
+    if batch_id is not None:
+        log = log.where(F.col(BATCH) <= batch_id)
+    return _latest_delivery(base.unionByName(log).drop(BATCH))
