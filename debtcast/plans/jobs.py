@@ -9,6 +9,7 @@ publish and export steps that write files live in ``debtcast.plans.publish``.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from debtcast.operators import (
     reports,
     securities,
 )
-from debtcast.plans import forecast
+from debtcast.plans import forecast, publish
 from debtcast.plans.model import DebtModel
 from debtcast.session import shared_scratch
 
@@ -454,23 +455,12 @@ def effective_rate_history_fy(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def report_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the reports to a new folder under the shared one; returns name, format, layout and rows in the files of each."""
-    from debtcast.plans.publish import export_tables, write_exports
-
-    exports = export_tables(_m(spark, tables_dir))
-    written = write_exports(exports, os.path.join(shared_scratch(spark), "report-exports"))
-    parts = []
+    """Write every report table to files; returns table, format, partition_by and the rows in the files of each."""
+    out_dir = os.path.join(shared_scratch(spark), "report-exports")
+    exports = publish.export_tables(_m(spark, tables_dir))
+    edition = publish.write_report_exports(spark, exports, out_dir)
+    listed = []
     for name, (df, fmt, layout) in exports.items():
-        # A table without rows leaves no file to take a schema from. Text may hold line breaks.
-        reader = spark.read.schema(df.schema if fmt == "csv" else "record string")
-        files = reader.csv(written[name], header=True, multiLine=True) if fmt == "csv" else reader.json(written[name])
-        parts.append(
-            files.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("export"), F.lit(fmt).alias("format"), F.lit(layout).alias("layout"), "rows"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+        rows = publish.read_export(spark, edition, name, fmt, df.schema).agg(F.count("*").alias("rows"))
+        listed.append(rows.select(F.lit(name).alias("table"), F.lit(fmt).alias("format"), F.lit(layout).cast("string").alias("partition_by"), "rows"))
+    return reduce(DataFrame.unionByName, listed)

@@ -11,8 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from debtcast.operators import assumptions, checks, interest_ledger, reports, securities
+from debtcast.plans import forecast
 from debtcast.plans.model import DebtModel
 from debtcast.sources.sinks import new_edition, write_csv, write_json_records, write_parquet
 from debtcast.sources.tables import read_table
@@ -88,9 +90,10 @@ def publish_calibration(spark: SparkSession, tables_dir: str, out_dir: str) -> d
     return paths
 
 
-def export_tables(m: DebtModel, trace: DataFrame | None = None) -> dict[str, tuple[DataFrame, str, str]]:
-    """Every exported table: name -> (DataFrame, format, layout)."""
-    trace = trace if trace is not None else m.trace
+def export_tables(m: DebtModel) -> dict[str, tuple[DataFrame, str, str | None]]:
+    """Every exported table: name -> (DataFrame, format, column that its folders are split by)."""
+    full = forecast.ScenarioForecast(m.scenarios, m.schedules, m.rate_paths, m.share_segments, m.monthly_interest, m.stocks)
+    trace, curves = m.trace, full.curves()
     annual = reports.annual_interest_report(trace, m.frame_gdp)
     splice = reports.splice_annual(trace, m.norm, m.fy_totals, m.cy_totals)
     bridge = reports.interest_bridge(trace, m.norm)
@@ -104,44 +107,79 @@ def export_tables(m: DebtModel, trace: DataFrame | None = None) -> dict[str, tup
         annual,
         trace,
     )
-    return {
-        "annual": (annual, "csv", "frame"),
-        "breakdown_annual": (reports.breakdown_annual(splice, m.frame_gdp), "csv", "frame"),
-        "breakdown_monthly": (reports.breakdown_monthly(trace, m.norm, m.history_monthly_total, m.frame_gdp), "csv", "frame"),
-        "history_monthly_by_category": (m.monthly_interest, "csv", ""),
-        "history_fy_totals": (m.fy_totals, "csv", ""),
-        "history_cy_totals": (m.cy_totals, "csv", ""),
-        "stocks": (m.stocks, "csv", ""),
-        "securities_detail": (m.securities_detail, "csv", ""),
-        "deficits_preview": (m.primary_deficit, "csv", ""),
-        "other_interest_preview": (m.other_interest, "csv", ""),
-        "revenue_preview": (m.revenue_scheduled, "csv", ""),
-        "inflation_index_preview": (m.inflation_preview, "csv", ""),
-        "gdp_check": (m.gdp_calendar, "csv", ""),
-        "bridge": (bridge, "csv", ""),
-        "assumptions": (m.norm, "json", "scenario_id"),
-        "parameters": (m.fit, "json", "scenario_id"),
-        "rescale_report": (m.rescale, "json", "scenario_id"),
-        "checklist": (checklist, "json", "scenario_id"),
+    others = [name for name in checklist.columns if name != "scenario_id"]
+    by_frame = {
+        "annual_interest_report": annual,
+        "breakdown_annual": reports.breakdown_annual(splice, m.frame_gdp),
+        "breakdown_monthly": reports.breakdown_monthly(trace, m.norm, m.history_monthly_total, m.frame_gdp),
+        "effective_rates_annual": reports.effective_rates_annual(trace, m.norm, m.interest_by_bucket, m.stocks),
+        "effective_rates_monthly": reports.effective_rates_monthly(trace, m.norm, m.history_monthly_total, m.interest_by_bucket, m.stocks),
     }
+    whole = {
+        "monthly_interest_by_category": m.monthly_interest,
+        "interest_fy_totals": m.fy_totals,
+        "interest_cy_totals": m.cy_totals,
+        "outstanding_by_bucket": m.stocks,
+        "outstanding_by_bucket_scaled": m.scaled_stocks,
+        "securities_snapshot_ingest": m.securities_detail,
+        "historical_interest_shares": reports.historical_interest_shares(m.interest_by_bucket),
+        "historical_effective_rates": reports.historical_effective_rates(m.interest_by_bucket, m.stocks),
+        "gdp_calendar": m.gdp_calendar,
+        "primary_deficit_monthly": m.primary_deficit,
+        "other_interest_monthly": m.other_interest,
+        "revenue_scheduled_monthly": m.revenue_scheduled,
+        "revenue_indexed_monthly": m.revenue_indexed,
+        "inflation_index_preview": m.inflation_preview,
+        "rates_preview": curves.select("scenario_id", "date", "rates.*"),
+        "issuance_preview": curves.select("scenario_id", "date", "shares.*"),
+        "interest_bridge": bridge,
+        "calibration_matrix": m.matrix,
+    }
+    records = {
+        "scenario_normalize": m.norm,
+        "issuance_share_calibration": m.fit,
+        "calibration_rescale": m.rescale,
+        "acceptance_checklist": checklist.groupBy("scenario_id").agg(F.sort_array(F.collect_list(F.struct(*others))).alias("checks")),
+    }
+    traces = {"debt_roll_forward": trace, "interest_forecast_fixed_output": full.trace()}
+    return (
+        {name: (df, "csv", "frame") for name, df in by_frame.items()}
+        | {name: (df, "csv", None) for name, df in whole.items()}
+        | {name: (df, "json", None) for name, df in records.items()}
+        | {name: (df, "parquet", "scenario_id") for name, df in traces.items()}
+    )
 
 
-def write_report_exports(spark: SparkSession, tables_dir: str, out_dir: str, trace: DataFrame | None = None) -> dict[str, str]:
-    """Write every export to a new folder under ``out_dir``; returns the path of each."""
-    return write_exports(export_tables(DebtModel(spark, tables_dir), trace), out_dir)
-
+def write_report_exports(spark: SparkSession, exports: dict[str, tuple[DataFrame, str, str | None]], out_dir: str) -> str:
+    """Write the tables of :func:`export_tables` under ``out_dir`` and make the finished set the current one; returns its folder.
 
-def write_exports(exports: dict[str, tuple[DataFrame, str, str]], out_dir: str) -> dict[str, str]:
-    """Write tables as CSV with a header (one folder per frame where a table has frames) or JSON records."""
-    out_dir = new_edition(out_dir)
-    written = {}
+    The set is written to a new folder first, and only then entered in the list of finished
+    sets that :func:`current_reports` follows. So a run that stops leaves the set before it in
+    place, and one that finishes replaces that set whole. Older folders may be expired.
+    """
+    edition = new_edition(out_dir)
     for name, (df, fmt, layout) in exports.items():
-        path = os.path.join(out_dir, name)
+        path = os.path.join(edition, name)
         if fmt == "csv":
             write_csv(df, path, partition_by=[layout] if layout else ())
-        elif name == "checklist":
-            df.write.json(path)
+        elif fmt == "json":
+            write_json_records(df, path, "scenario_id")
         else:
-            write_json_records(df, path, layout)
-        written[name] = path
-    return written
+            # A scenario's months go to one file.
+            write_parquet(df.repartition(layout), path, partition_by=[layout])
+    finished = spark.range(1).select(F.lit(edition).alias("edition"), F.current_timestamp().alias("finished"))
+    finished.write.mode("append").parquet(os.path.join(out_dir, "finished"))
+    return edition
+
+
+def current_reports(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the last set of exports that was written to its end."""
+    return spark.read.parquet(os.path.join(out_dir, "finished")).agg(F.max_by("edition", F.struct("finished", "edition"))).first()[0]
+
+
+def read_export(spark: SparkSession, edition: str, name: str, fmt: str, schema: T.StructType) -> DataFrame:
+    """An exported table as it lies in the files; JSON records are read as text."""
+    path = os.path.join(edition, name)
+    if fmt == "csv":
+        return spark.read.schema(schema).csv(path, header=True, multiLine=True, escape='"')
+    return spark.read.text(path) if fmt == "json" else spark.read.schema(schema).parquet(path)

@@ -22,8 +22,8 @@ def new_edition(out_dir: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> str:
-    """CSV with a header row; one folder per value of ``partition_by`` when given."""
-    w = df.write.mode(mode).option("header", True)
+    """CSV with a header row; one folder per value of ``partition_by`` when given. Text keeps its quotes and outer spaces."""
+    w = df.write.mode(mode).options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)

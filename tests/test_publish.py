@@ -51,26 +51,28 @@ def test_assumption_records_one_json_per_scenario(spark, tables, tmp_path):
     assert sched.count() == sched.distinct().count()
 
 
-def test_report_exports_write_csv_per_frame_and_json(spark, tables, tmp_path):
-    written = publish.write_report_exports(spark, tables, str(tmp_path))
-    annual = spark.read.option("header", True).csv(written["annual"])
-    want = jobs.annual_interest_report(spark, tables)
-    assert annual.count() == want.count()
-    assert {r["frame"] for r in annual.select("frame").distinct().collect()} <= {"FY", "CY"}
-    assert any(os.path.isdir(p) for p in glob.glob(os.path.join(written["annual"], "frame=*")))
-    params = spark.read.json(written["parameters"])
-    assert params.count() == DebtModel(spark, tables).fit.count()
-
-
-def test_report_exports_job_writes_what_it_lists(spark, tables):
-    root = os.path.join(shared_scratch(spark), "report-exports")
-    before = set(glob.glob(os.path.join(root, "*")))
-    rows = {r["export"]: r for r in jobs.report_exports(spark, tables).collect()}
-    (edition,) = set(glob.glob(os.path.join(root, "*"))) - before
+def test_report_exports_read_back_equal_and_replace_the_set_before(spark, tables, monkeypatch):
+    out = os.path.join(shared_scratch(spark), "report-exports")
+    rows = {r["table"]: r for r in jobs.report_exports(spark, tables).collect()}
+    first = publish.current_reports(spark, out)
     exports = publish.export_tables(DebtModel(spark, tables))
-    assert set(os.listdir(edition)) == set(rows) == set(exports)
-    for name in ("annual", "stocks", "securities_detail", "parameters", "checklist"):
-        assert rows[name]["rows"] == exports[name][0].count()
+    assert set(os.listdir(first)) == set(rows) == set(exports)
+    for name, (df, fmt, layout) in exports.items():
+        back = publish.read_export(spark, first, name, fmt, df.schema)
+        assert (rows[name]["format"], rows[name]["partition_by"], rows[name]["rows"]) == (fmt, layout, df.count())
+        if fmt != "json":
+            assert diff(back.select(*df.columns).toPandas(), df.toPandas()) is None, name
+    assert glob.glob(os.path.join(first, "annual_interest_report", "frame=*"))
+
+    # A run that stops before its end leaves the finished set in place.
+    with monkeypatch.context() as m:
+        m.setattr(publish, "write_json_records", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            publish.write_report_exports(spark, {name: exports[name] for name in ("interest_fy_totals", "calibration_rescale")}, out)
+    assert publish.current_reports(spark, out) == first
+    second = publish.write_report_exports(spark, {"interest_fy_totals": exports["interest_fy_totals"]}, out)
+    assert publish.current_reports(spark, out) == second != first
+    assert os.listdir(second) == ["interest_fy_totals"]
 
 
 def test_rerun_leaves_no_rows_of_an_earlier_run(spark, tmp_path):
