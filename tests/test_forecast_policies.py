@@ -7,19 +7,25 @@ from pyspark.sql import functions as F
 
 from debtcast.plans import jobs
 from tests.frames import diff
+from tests.tables import d, scenario, write_tables
+from tests.test_scenario_forecast import CLASSES, RATES, SHARES, holding, line, schedule
 
 
 @pytest.fixture(scope="module")
 def tables(data_root):
-    return os.path.join(data_root, "sf0.1")
-
-
-def test_constant_policy_scenarios_match_the_roll_forward(spark, tables):
-    policy = jobs.policy_resolution(spark, tables)
-    same = policy.where("skip_reason is null and rate_source = 'constant' and share_source = 'fixed' and target_source = 'constant'").select("scenario_id")
-    base = jobs.debt_roll_forward(spark, tables).join(same, "scenario_id", "left_semi")
-    full = jobs.interest_forecast(spark, tables).select(*base.columns).join(same, "scenario_id", "left_semi").toPandas()
-    assert len(full) and diff(full, base.toPandas(), rel=1e-9) is None
+    return os.path.join(data_root, "sf0.01")
+
+
+def test_constant_policies_lead_to_the_constant_roll_forward(spark):
+    """On made-up tables, since few real scenarios have neither a fit nor a transition."""
+    folder = write_tables(
+        spark, scenarios=[scenario(scenario_id=i, horizon_months=20, transition_enabled=False, **RATES, **SHARES) for i in (1, 2)],
+        schedules=schedule(2, "deficit_pct", y2025=2.0) + schedule(2, "gdp_growth", y2025=3.0),
+        expense_lines=[line(9, month=d(2025, 1, 31))], securities_outstanding=[holding(kind, kind, amount) for kind, amount in CLASSES.items()],
+    )
+    base = jobs.debt_roll_forward(spark, folder)
+    full = jobs.interest_forecast(spark, folder).select(*base.columns).toPandas()
+    assert len(full) == 40 and diff(full, base.toPandas()) is None
 
 
 def test_every_scenario_is_forecast_or_skipped_for_a_reason(spark, tables):
