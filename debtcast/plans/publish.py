@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from debtcast.operators import assumptions, checks, interest_ledger, reports, securities
+from debtcast.operators import assumptions, calibration, checks, interest_ledger, reports, securities
 from debtcast.plans import forecast
 from debtcast.plans.model import DebtModel
 from debtcast.sources.sinks import new_edition, write_csv, write_json_records, write_parquet
@@ -63,18 +63,20 @@ def publish_assumptions(spark: SparkSession, tables_dir: str, out_dir: str, stri
 
 
 def publish_calibration(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Scaled stocks, the rescale report, the design matrix and the fitted parameters."""
+    """Scaled stocks, the rescale report, the design matrix, the fitted parameters, and why a scenario has no usable matrix."""
     out_dir = new_edition(out_dir)
     m = DebtModel(spark, tables_dir)
     paths = {
         "scaled_stocks": os.path.join(out_dir, "scaled_stocks"),
         "rescale_report": os.path.join(out_dir, "rescale_report_json"),
         "matrix": os.path.join(out_dir, "calibration_matrix"),
+        "failures": os.path.join(out_dir, "calibration_failures"),
         "parameters": os.path.join(out_dir, "parameters_json"),
     }
     write_csv(m.scaled_stocks, paths["scaled_stocks"])
     write_json_records(m.rescale, paths["rescale_report"], "scenario_id")
     write_csv(m.matrix, paths["matrix"])
+    write_csv(calibration.matrix_failures(m.matrix_check), paths["failures"])
     params = m.fit.select(
         "scenario_id",
         F.struct(F.col("share_short").alias("short"), F.col("share_nb").alias("nb"), F.col("share_tips").alias("tips")).alias(

@@ -11,6 +11,8 @@ from debtcast.plans import jobs, publish
 from debtcast.plans.model import DebtModel
 from debtcast.session import shared_scratch
 from tests.frames import diff
+from tests.tables import d, scenario, write_tables
+from tests.test_scenario_forecast import holding, line
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +90,18 @@ def test_rerun_leaves_no_rows_of_an_earlier_run(spark, tmp_path):
         schema = "security_id string, reason string"
         found.append(spark.read.schema(schema).parquet(paths["quarantine"]).count())
     assert found == [1, 0]
+
+
+def test_scenarios_without_a_usable_matrix_are_published_with_the_reason(spark, tmp_path):
+    """Made-up portfolios: no month with both interest and a snapshot, an amount too large for a number, one month, and months that support a fit."""
+    january, february = d(2025, 1, 31), d(2025, 2, 28)
+    lines = [line(1, 1, d(2024, 12, 31)), line(1, 2, january) | {"amount": "1" + "0" * 400}, line(1, 3, january), line(1, 4, january), line(2, 4, february)]
+    holdings = [holding("A", "Notes", 100.0, january, portfolio) for portfolio in (1, 2, 3, 4)] + [holding("A", "Notes", 120.0, february, 4)]
+    rates = {"rate_short": 0.01, "rate_nb": 0.02, "rate_tips": 0.03}
+    folder = write_tables(
+        spark, scenarios=[scenario(scenario_id=10 + i, portfolio_id=i, **rates) for i in (1, 2, 3, 4)], expense_lines=lines, securities_outstanding=holdings
+    )
+    paths = publish.publish_calibration(spark, folder, str(tmp_path))
+    failures = spark.read.csv(paths["failures"], header=True, schema="scenario_id long, reason string").collect()
+    assert {tuple(r) for r in failures} == {(11, "no matched month"), (12, "non-finite value"), (13, "no variation in NB exposure")}
+    assert [r.scenario_id for r in spark.read.json(paths["parameters"]).where("scenario_id = 14").collect()] == [14]
