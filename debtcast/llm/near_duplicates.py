@@ -2,13 +2,16 @@
 
 1. Each text becomes a set of word shingles, a MinHash signature and band keys. Texts
    with equal sets are linked through their smallest id and go on as one row.
-2. In every band bucket each row meets one other, the bucket's hub. The signatures of a
-   pair are compared batch by batch, and the pair is dropped as soon as the posterior
-   probability of the wanted similarity falls below the chosen miss probability.
+2. In every band bucket each row meets one other, the bucket's hub: the row that shares
+   buckets with most others, which is the original of a group of copies or close to it. The
+   signatures of a pair are compared batch by batch, and the pair is dropped as soon as the
+   posterior probability of the wanted similarity falls below the chosen miss probability.
 3. Survivors are confirmed on their full shingle sets, each row first with its most
-   promising partner. Rows of a bucket that are still in different components meet
-   another hub and then each other, so no component is left in parts, yet a large group
-   of copies never forms all its pairs.
+   promising partner. Rows that are still without a link meet a second hub.
+4. In small buckets, rows that are still in different components meet each other. In
+   large ones they meet only where they differ from the hub in the same way: two similar
+   rows that aren't both similar to the hub must share some of their differences from
+   it. So no component is left in parts, yet a large group never forms all its pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ BATCH = 32
 MISS = 1e-6
 #: Rounds in which the rows of a bucket meet one of them, before those still apart meet each other.
 HUB_ROUNDS = 2
+#: Rows of a bucket up to which those still apart meet directly.
+SMALL = 16
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -158,6 +163,13 @@ def pruned(pairs: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     return promising(pairs.where(similar_size("n_a", "n_b", similarity)), similarity)
 
 
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` with the texts of both ends, text_a and text_b."""
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")), end)
+    return pairs
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets share at least ``percent`` per cent of their union."""
 
@@ -174,9 +186,76 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
                 keep.append(100 * shared >= percent * (len(last[1]) + len(other) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")), end)
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return with_texts(pairs, texts).select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+
+
+def differences(rows: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The shingles in which each row b differs from its hub a, as far as they can lead to a similar row.
+
+    With s the wanted similarity and t = (1 - s) / (1 + s), sets x and y are similar if their
+    symmetric difference has at most t (|x| + |y|) members. Per difference: item, its ``place``
+    among the row's differences (those added to the hub's set first), their number ``d``, the
+    set sizes ``n`` and ``hub_n``, and whether the row is ``far`` from its hub, that is, not similar.
+    Places beyond t (|x| + |x| / s) are left out: from there on too few differences remain to
+    share. Shingles missing from the row matter only if it is far or smaller than its hub.
+    """
+    similarity = percent / 100
+    reach = (1 - similarity) / (1 + similarity) * (1 + 1 / similarity)
+    schema = "a long, b long, component long, item long, place int, added boolean, d int, n int, hub_n int, far boolean"
+    names = [column.split()[0] for column in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        hubs: dict[int, np.ndarray] = {}
+        for batch in batches:
+            parts, size = [], 0
+            ids = (batch.column(c).to_pylist() for c in ("a", "b", "component"))
+            for a, b, component, text_a, text_b in zip(*ids, batch.column("text_a"), batch.column("text_b")):
+                if a not in hubs:
+                    if len(hubs) >= 64:
+                        hubs.clear()
+                    hubs[a] = shingle_set(text_a.as_py(), words, known)
+                hub, own = hubs[a], shingle_set(text_b.as_py(), words, known)
+                added, missing = (np.setdiff1d(x, y, assume_unique=True) for x, y in ((own, hub), (hub, own)))
+                far = 100 * (len(own) - len(added)) < percent * (len(hub) + len(added))
+                items = np.concatenate([added, missing]) if far or len(own) < len(hub) else added
+                items = items[: int(reach * len(own) + 1e-6) + 1]
+                place = np.arange(len(items), dtype=np.int32)
+                row = (len(added) + len(missing), len(own), len(hub), far)
+                parts.append((a, b, component, items.view(np.int64), place, place < len(added), *row))
+                size += len(items)
+                if size > 200_000:
+                    yield flat(parts)
+                    parts, size = [], 0
+            if parts:
+                yield flat(parts)
+
+    def flat(parts: list[tuple]) -> pa.RecordBatch:
+        """One record per item; the values of a row are repeated."""
+        counts = [len(part[3]) for part in parts]
+        kinds = (np.int64, np.int64, np.int64, None, None, None, np.int32, np.int32, np.int32, np.bool_)
+        columns = [np.concatenate(c) if kind is None else np.repeat(np.array(c, kind), counts) for c, kind in zip(zip(*parts), kinds)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+    return with_texts(rows, texts).select("a", "b", "component", "text_a", "text_b").mapInArrow(run, schema)
+
+
+def alike_apart_from_hub(rows: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of rows in different components that share enough differences from their common hub to be similar.
+
+    ``rows`` has a row ``b``, its ``component`` and its hub ``a``. Similar x and y share at least
+    (d_x + d_y - t (|x| + |y|)) / 2 differences, so the first one they share has at least as many
+    from its place on. If one of them is far from the hub, that is at least one; and they share
+    only missing shingles just if the other one is smaller than the hub.
+    """
+    items = stored(differences(rows, texts, words, percent), "differences")
+    x, y = items.where("added or far").alias("x"), items.where("added or n < hub_n").alias("y")
+    meet = (
+        "x.a = y.a and x.item = y.item and x.component <> y.component and (x.far or y.far) and (x.b < y.b or not x.added) and "
+        + similar_size("x.n", "y.n", percent / 100)
+        + f" and 2 * least(x.d - x.place, y.d - y.place) >= x.d + y.d - (x.n + y.n) * {(100 - percent) / (100 + percent)}D - 1e-6"
+    )
+    return x.join(y, F.expr(meet)).select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -197,8 +276,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows_once = stored(named.join(single, "doc_id").dropDuplicates(["doc_id"]), "distinct-sets")
 
     members = rows_once.select(F.explode("bands").alias("band"), F.col("doc_id").alias("b"))
-    hubs = members.groupBy("band").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1")
-    buckets = stored(members.join(hubs, "band"), "buckets")
+    shared = stored(members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"), "shared-bands")
+    shared = shared.join(shared.groupBy("b").agg(F.sum("n").alias("met")), "b")
+    hubs = shared.groupBy("band").agg(F.max_by("b", F.struct("met", -F.col("b"))).alias("hub"))
+    buckets = stored(shared.join(hubs, "band"), "buckets")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(buckets.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi")
     texts = stored(texts.dropDuplicates(["doc_id"]), "bucket-texts")
 
@@ -209,10 +290,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             pairs = pairs.join(group, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
         return pairs.where("group_a <> group_b").select("a", "b")
 
-    # Each round, the rows of a bucket meet one of them, first the smallest id and then one drawn
-    # by a hash, so that a large group grows together without forming its pairs.
-    links, groups, open_rows = None, None, buckets.select("band", "b", "a", F.col("b").alias("component"))
-    for round_ in range(HUB_ROUNDS):
+    # Each round, the rows of a bucket meet one of them, first its hub and then the row without links
+    # that shares most buckets, so that a large group grows together without forming its pairs.
+    links, groups, open_rows = None, None, buckets.withColumn("a", F.col("hub"))
+    for _ in range(HUB_ROUNDS):
         candidates = open_rows.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         candidates = stored(pruned(apart(candidates, groups) if groups else candidates, rows_once, similarity), "pruned")
         best = candidates.groupBy("b").agg(F.max(F.struct("equal", "a")).alias("top")).select("top.a", "b")
@@ -222,17 +303,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             groups = stored(components(links), "components")
         # Only buckets whose members lie in two components or more have pairs left.
         grouped = buckets.join(groups.select(F.col("id").alias("b"), "component"), "b", "left").select(
-            "band", "b", F.coalesce("component", "b").alias("component")
+            "band", "b", "n", "met", "hub", F.coalesce("component", "b").alias("component"), F.isnull("component").alias("alone")
         )
         mixed_bands = grouped.groupBy("band").agg(
-            F.min("component").alias("lo"), F.max("component").alias("hi"), F.min_by("b", F.xxhash64(F.lit(round_), "b")).alias("a")
+            F.min("component").alias("lo"), F.max("component").alias("hi"), F.max_by("b", F.struct("alone", "met", -F.col("b"))).alias("a")
         )
         open_rows = stored(grouped.join(mixed_bands.where("lo < hi").select("band", "a"), "band"), "open-buckets")
 
     # Rows carry their signatures into the join, so its pairs are compared where they arise and only
     # promising ones are shuffled. A pair arises in the first band its rows share (a key ends in its
     # band's number).
-    sized = open_rows.join(rows_once.select(F.col("doc_id").alias("b"), "n_shingles", "sig", "bands"), "b")
+    sized = open_rows.where(F.col("n") <= SMALL).join(rows_once.select(F.col("doc_id").alias("b"), "n_shingles", "sig", "bands"), "b")
     x, y = sized.alias("x"), sized.alias("y")
     meet = (
         "x.band = y.band and x.b < y.b and x.component <> y.component and "
@@ -242,7 +323,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rest = x.join(y, F.expr(meet)).select(
         F.col("x.b").alias("a"), F.col("y.b").alias("b"), F.col("x.sig").alias("sig_a"), F.col("y.sig").alias("sig_b")
     )
-    rest = stored(promising(rest, similarity).select("a", "b"), "pruned")
+    large = open_rows.where((F.col("n") > SMALL) & (F.col("b") != F.col("hub"))).select(F.col("hub").alias("a"), "b", "component").distinct()
+    far = pruned(alike_apart_from_hub(large, texts, words, percent), rows_once, similarity)
+    rest = stored(promising(rest, similarity).union(far).select("a", "b").distinct(), "pruned")
     links = links.union(confirmed(rest, texts, words, percent))
     links = links.union(same.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
     found = components(links)

@@ -96,6 +96,41 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert near_duplicates.near_duplicates(empty, 4, 80).count() == 0
 
 
+def test_a_large_group_around_the_threshold_is_linked_like_by_brute_force(spark, monkeypatch):
+    r = random.Random(0)
+    origin = [f"w{i}" for i in range(150)]
+
+    def changed(words: list[str], n: int, kind: str) -> list[str]:
+        """``n`` words replaced by new ones, or left out."""
+        gone = set(r.sample(range(len(words)), n))
+        return [w if i not in gone else f"n{r.random()}" for i, w in enumerate(words) if i not in gone or kind == "replace"]
+
+    texts = [origin] + [changed(origin, r.randint(1, 9), r.choice(["replace", "drop"])) for _ in range(240)]
+    # Copies of copies, which are often similar to each other only.
+    texts += [changed(texts[i], r.randint(1, 3), "replace") for i in range(1, 120)]
+    sets = [{tuple(t[i : i + 4]) for i in range(len(t) - 3)} for t in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    assert len(set(group)) > 20
+    met = []
+    alike = near_duplicates.alike_apart_from_hub
+
+    def watched(*args):
+        pairs = alike(*args)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "alike_apart_from_hub", watched)
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {row.doc_id: row.component_id for row in near_duplicates.near_duplicates(table, 4, 80).collect()} == dict(enumerate(group))
+    # The group has 64,620 pairs; only a small part of them meets.
+    assert 0 < met[0] < 64_620 / 20
+
+
 def test_posterior_keeps_what_may_be_similar():
     fewest = near_duplicates.fewest_matches(0.8)
     assert fewest == sorted(fewest) and 0 < fewest[0] < 0.8 * near_duplicates.BATCH
