@@ -2,7 +2,7 @@
 
 Documents become token pieces of at most one sequence. Full pieces fill a
 sequence each. The others are dealt evenly over partitions, and each
-partition places them one after the other: among the open sequences with
+partition places them one after the other, longest first: among the open sequences with
 enough room, and a new one, a piece goes where the sum of squared counts of
 open sequences per residual gap becomes smallest. The rule keeps all gaps
 in stock, so most sequences fill up exactly. Its state is one list of open
@@ -151,4 +151,6 @@ def pack(
 
     # Full pieces are numbered below zero, apart from the packed sequences.
     alone = full.withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
-    return short.repartition(partitions).mapInArrow(run, packed).unionByName(alone)
+    # Short pieces come last and fill the gaps that long ones leave.
+    dealt = short.repartition(partitions).sortWithinPartitions(F.desc("length"))
+    return dealt.mapInArrow(run, packed).unionByName(alone)
