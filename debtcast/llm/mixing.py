@@ -65,19 +65,22 @@ def mix(
     per input row: doc_id, size (words; null text: 0), source_size, target (words wanted of
     the source), copies, taken (size * copies). A null source is a source of its own.
     Repeated rows each count. Texts without words take up nothing and are never taken.
-    Columns named in ``carried`` are returned in a struct ``document``.
-    The same input and ``seed`` give the same mix, however the rows are partitioned.
+    Columns named in ``carried`` are returned too; they go through two shuffles, so carry a key
+    and not the texts.
+    The same input and ``seed`` give the same mix, however the rows are partitioned; of rows with
+    equal doc_id, text and source, any may be the one that is taken.
     """
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
-    document = [F.struct(*carried).alias("document")] if carried else []
-    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size"), part.alias("part"), *document), "sizes")
+    # The draw depends on the text too, so that rows without an id are spread like all others.
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"), draw.alias("draw"), *(F.col(c).alias(f"carried_{c}") for c in carried))
+    sized = stored(sized.withColumn("part", F.pmod("draw", F.lit(PARTS)).cast("int")), "sizes")
     counts = sized.groupBy("source", "size", "part").agg(F.count("*").alias("n"))
     by_size = counts.groupBy("source", "size").agg(F.sum("n").alias("n"))
     wanted = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
 
     smaller = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
     parts = Window.partitionBy("source", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    rows = Window.partitionBy("source", "size", "part").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", *(F.xxhash64("document") for _ in document))
+    rows = Window.partitionBy("source", "size", "part").orderBy("draw", "doc_id")
     zero = F.lit(0).cast("long")
     by_size = by_size.select("source", "size", F.coalesce(F.sum("n").over(smaller), zero).alias("before_size"))
     by_part = counts.select("source", "size", "part", F.coalesce(F.sum("n").over(parts), zero).alias("before_part"))
@@ -104,5 +107,5 @@ def mix(
     copies = F.when(F.col("size") > 0, crossed).otherwise(0).cast("int")
     return placed.select(
         "doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).cast("long").alias("taken"),
-        *(["document"] if carried else []),
+        *(F.col(f"carried_{c}").alias(c) for c in carried),
     )

@@ -38,9 +38,9 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def personal_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal data replaced. Production runs pass a secret key in CORPUS_KEY."""
+    """Every document with its personal data replaced, under the secret key in CORPUS_KEY or a random one."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return surrogates.replace_personal_data(docs, os.environ.get("CORPUS_KEY", "no secret"))
+    return surrogates.replace_personal_data(docs, surrogates.secret_key())
 
 
 def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -170,6 +170,24 @@ def test_surrogates_are_consistent_distinct_and_alike(spark, empty):
     assert surrogates.replace_personal_data(empty, "key").count() == 0
 
 
+def test_names_keep_their_surrogate_wherever_they_stand(spark):
+    # Made-up people.
+    rows = [(None, "Mr. John Smith met Mrs. Smith. Smith's dog saw John, and SMITHERS too."), (None, "Frau Smith und Ms. Anna O'Brien: O'Brien sang."), (3, "Smith is no one here.")]
+    rows += [(4, "Mr. Baker is a baker. Baker bakes."), (5, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    out = [r.text for r in surrogates.replace_personal_data(table, "key").collect() if r.text]
+    first = next(t for t in out if t.startswith("Mr. ") and "dog" in t)
+    john, smith = first.split()[1:3]
+    assert first == f"Mr. {john} {smith} met Mrs. {smith}. {smith}'s dog saw {john}, and SMITHERS too." and smith != "Smith"
+    second = next(t for t in out if t.startswith("Frau "))
+    anna, brien = second.split("Ms. ")[1].split(":")[0].split()
+    assert second == f"Frau {smith} und Ms. {anna} {brien}: {brien} sang." and anna.endswith("na") and brien != "O'Brien"
+    assert "Smith is no one here." in out
+    assert any(t.endswith(" is a baker. Baker bakes.") and not t.startswith("Mr. Baker") for t in out)
+    with pytest.raises(ValueError):
+        surrogates.replace_personal_data(table, "")
+
+
 def test_hexadecimal_secrets_are_replaced_in_their_letter_case(spark):
     # Made-up secrets.
     secrets = ["9c3fa8e01b7d" * 3, "9C3FA8E01B7D" * 3, "9c3FA8e01B7d" * 3]
@@ -240,6 +258,14 @@ def test_packing_is_complete_and_gapless(docs, empty):
     assert packing.pack(empty, vocabulary).count() == 0
 
 
+def test_packing_leaves_little_room(spark):
+    r = random.Random(0)
+    table = spark.createDataFrame([(i, text(i, r.randint(1, 120))) for i in range(3000)], "doc_id long, text string")
+    rows = packing.pack(table, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k", 512, 2).collect()
+    fewest = -(-sum(r.length for r in rows) // 512)
+    assert len({r.sequence_id for r in rows}) <= 1.015 * fewest + 1
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mixing.mix(docs).collect()
     assert len(rows) == docs.count() and all(0 <= r.taken <= 2 * r["size"] for r in rows)
