@@ -6,8 +6,6 @@ of the other input tables. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +14,16 @@ from debtcast.llm.near_duplicates import near_duplicates
 from debtcast.llm.packing import pack
 from debtcast.llm.queries import vocabulary
 from debtcast.llm.storage import stored, table
-from debtcast.llm.surrogates import replace_personal_data
+from debtcast.llm.surrogates import replace_personal_data, secret_key
 from debtcast.llm.toxicity import toxicity, train
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.5."""
     model = train(docs, table(spark, sf_dir, "labels"))
-    return toxicity(docs, model, threshold=0.5).where("predicted = 0").select(*docs.columns)
+    # The documents travel in a column of their own, so the model's columns overwrite none of theirs.
+    scored = toxicity(docs.select("doc_id", "text", F.struct(*docs.columns).alias("__document")), model, threshold=0.5)
+    return scored.where("predicted = 0").select("__document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +37,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with surrogates for personal data."""
-    replaced = replace_personal_data(docs, os.environ.get("CORPUS_KEY", "no secret"))
+    replaced = replace_personal_data(docs, secret_key())
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    taken = mix(docs, carried=docs.columns).where("copies > 0")
-    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
+    # Only a key of each row is ranked; texts are joined once. The key is stored to stay the same.
+    keyed = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
+    taken = mix(keyed, carried=["__row"]).where("copies > 0").select("__row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return keyed.join(taken, "__row").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
