@@ -73,3 +73,11 @@ def test_a_faulty_rate_file_is_refused_whole(spark, tmp_path):
     paths = spark.createDataFrame([(9, d(2025, 1), 0.1, 0.1, 0.1)], "scenario_id long, rate_date date, short double, nb double, tips double")
     added = {tuple(r) for r in export_files.with_imported(paths, imported).collect()}
     assert added == {(9, d(2025, 1), 0.1, 0.1, 0.1), (1, d(2025, 2), -0.01, 0.02, 0.03), (1, d(2025, 1), 0.01, 0.02, 0.03)}
+
+
+def test_records_are_read_only_as_wide_as_the_widest_header(spark):
+    names = ["date", "amount", "memo"]
+    lines = [("date,amount,other,memo",), ("2024-01-31,1,,\"a, b, c, d, e, f\"",), ("date,amount",)]
+    assert export_files.widest_header(spark.createDataFrame(lines, "value string"), names) == 4
+    broken = [("date,amount,\"other",), ("half\",memo",)]
+    assert export_files.widest_header(spark.createDataFrame(broken, "value string"), names) == export_files.WIDEST
