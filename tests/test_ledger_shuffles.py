@@ -1,6 +1,6 @@
 """What the ledger jobs keep of a row while they group: wide texts and second copies of columns cost memory and disk."""
 
-from debtcast.operators import interest_ledger
+from debtcast.operators import interest_ledger, securities
 from debtcast.sources.tables import SCHEMAS
 
 
@@ -12,3 +12,8 @@ def aggregates(df) -> list[str]:
 def test_quality_counts_group_without_memo_texts(spark):
     counts = interest_ledger.interest_ledger_quality(spark.createDataFrame([], SCHEMAS["expense_lines"]))
     assert aggregates(counts) and not any("memo" in line for line in aggregates(counts))
+
+
+def test_restatements_carry_each_column_once(spark):
+    current = securities.restatement_upsert(spark.createDataFrame([], SCHEMAS["securities_outstanding"]))
+    assert [line.count("maturity_date#") for line in aggregates(current)] == [1]
