@@ -38,7 +38,7 @@ from debtcast.functions.calendar import fiscal_year, month_start
 from debtcast.functions.classify import expense_category, security_bucket
 from debtcast.functions.values import parse_plain_decimal
 from debtcast.operators import securities
-from debtcast.operators.interest_ledger import PUBLIC_ISSUES, RAW_COLUMNS
+from debtcast.operators.interest_ledger import PUBLIC_ISSUES, RAW_COLUMNS, line_key
 from debtcast.sources.tables import SCHEMAS
 
 BATCH = "batch_id"
@@ -93,17 +93,6 @@ def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
-def _line_key() -> F.Column:
-    """SHA-256 of a whole raw line, written independently of the session time zone."""
-    parts = [
-        F.unix_date(F.col(c)).alias(c) if c in ("record_date", "batch_date")
-        else F.unix_micros(F.col(c)).alias(c) if c == "received_at"
-        else F.col(c)
-        for c in RAW_COLUMNS
-    ]
-    return F.sha2(F.to_json(F.struct(*parts)), 256)
-
-
 # Interest ------------------------------------------------------------------
 
 
@@ -115,7 +104,7 @@ def interest_updates(lines: DataFrame) -> DataFrame:
     Emits, per micro-batch, the new totals of the months it changed.
     """
     kept = lines.where((F.col("expense_category") == PUBLIC_ISSUES) & F.col("record_date").isNotNull())
-    keyed = kept.select(*RAW_COLUMNS, _line_key().alias("line_key")).dropDuplicates(["line_key"])
+    keyed = kept.select(*RAW_COLUMNS, line_key().alias("line_key")).dropDuplicates(["line_key"])
     return keyed.groupBy(
         F.col("portfolio_id"),
         month_start(F.col("record_date")).alias("date"),
@@ -177,13 +166,13 @@ def _stocks_dir(table_dir: str) -> str:
 def merge_securities_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """Fold one micro-batch of raw securities rows into the holdings log and the stock table."""
     spark = batch.sparkSession
-    payload = [c for c in securities.DETAIL_COLUMNS if c not in securities.DEDUP_KEY]
     rows = securities.eligible_securities(batch)
-    best = rows.groupBy(*securities.DEDUP_KEY).agg(
-        F.max(F.struct(securities.preference_key().alias("pref"), *[F.col(c) for c in payload])).alias("best")
-    )
+    # The ordering key holds all that the stocks need of a row.
+    best = rows.groupBy(*securities.DEDUP_KEY).agg(F.max(securities.preference_key()).alias("pref"))
     holdings_dir = _holdings_dir(table_dir)
-    _write_batch(best, holdings_dir, batch_id, partition_by=("record_date",))
+    # Without this, every task writes a small file for every snapshot date, and each later batch opens them all.
+    by_date = best.select(*securities.DEDUP_KEY, F.struct("pref").alias("best")).hint("rebalance", "record_date")
+    _write_batch(by_date, holdings_dir, batch_id, partition_by=("record_date",))
 
     log = spark.read.parquet(holdings_dir)
     touched = log.where(F.col(BATCH) == batch_id).select(*STOCK_KEY).distinct()
@@ -191,11 +180,9 @@ def merge_securities_batch(batch: DataFrame, batch_id: int, table_dir: str) -> N
         log.where(F.col(BATCH) <= batch_id)
         .join(touched, list(STOCK_KEY), "left_semi")
         .groupBy(*securities.DEDUP_KEY)
-        .agg(F.max("best").alias("best"))
+        .agg(F.max("best.pref").alias("pref"))
     )
-    detail = current.select(
-        *securities.DEDUP_KEY, *[F.col(f"best.{c}").alias(c) for c in payload]
-    ).withColumn("bucket", security_bucket(F.col("security_class")))
+    detail = current.select(*STOCK_KEY, F.col("pref.k5").alias("outstanding"), security_bucket(F.col("pref.k6")).alias("bucket"))
     stocks = securities.outstanding_by_bucket(detail)
     out = touched.join(stocks, list(STOCK_KEY), "left").select(
         *STOCK_KEY, *STOCK_VALUES, F.col("stock_short").isNull().alias("deleted")
