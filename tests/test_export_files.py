@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
+from debtcast.session import few_listing_tasks
 from debtcast.sources import export_files
 from tests.tables import d
 
@@ -81,3 +82,11 @@ def test_records_are_read_only_as_wide_as_the_widest_header(spark):
     assert export_files.widest_header(spark.createDataFrame(lines, "value string"), names) == 4
     broken = [("date,amount,\"other",), ("half\",memo",)]
     assert export_files.widest_header(spark.createDataFrame(broken, "value string"), names) == export_files.WIDEST
+
+
+def test_listing_with_few_tasks_leaves_the_session_as_it_was(spark):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    with few_listing_tasks(spark, 5):
+        assert spark.conf.get(name) == "5"
+    assert spark.conf.get(name) == before
