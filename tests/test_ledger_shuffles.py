@@ -21,6 +21,11 @@ def test_restatements_carry_each_column_once(spark):
     assert [line.count("maturity_date#") for line in aggregates(current)] == [1]
 
 
+def test_cleaned_holdings_carry_each_column_once(spark):
+    detail = securities.securities_detail(spark.createDataFrame([], SCHEMAS["securities_outstanding"]))
+    assert [line.count("maturity_date#") for line in aggregates(detail)] == [2]  # whether it is null, and its value
+
+
 def test_the_holdings_log_stores_each_column_once(spark, tmp_path):
     names = SCHEMAS["securities_outstanding"].fieldNames()
     row = {"portfolio_id": 7, "record_date": d(2024, 1, 31), "security_type": "Marketable", "security_class": "Notes", "security_id": "A", "outstanding": "5"}

@@ -59,6 +59,9 @@ def test_report_exports_read_back_equal_and_replace_the_set_before(spark, tables
     first = publish.current_reports(spark, out)
     exports = publish.export_tables(DebtModel(spark, tables))
     assert set(os.listdir(first)) == set(rows) == set(exports)
+    for name, step in {"securities_snapshot_ingest": "Aggregate", "rates_preview": "filter", "issuance_preview": "filter"}.items():
+        # Several tables need these rows, so each is read from where it was stored, not worked out again.
+        assert step not in exports[name][0]._jdf.queryExecution().optimizedPlan().toString(), name
     for name, (df, fmt, layout) in exports.items():
         back = publish.read_export(spark, first, name, fmt, df.schema)
         assert (rows[name]["format"], rows[name]["partition_by"], rows[name]["rows"]) == (fmt, layout, df.count())
