@@ -156,6 +156,19 @@ def test_neighbours_recall_and_order(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table, 10).count() == 0
 
 
+def test_a_block_of_queries_keeps_only_its_best_answers_over_all_lists():
+    vectors = np.random.RandomState(5).normal(size=(600, 32))
+    norm = np.sqrt((vectors**2).sum(1).max())
+    centres = neighbours.level(vectors[:12], norm)
+    block = neighbours.QueryBlock(centres, neighbours.rotation(33), norm, probes=12, k=4)
+    block.ask(np.arange(3), vectors[:3])
+    for number in range(12):
+        block.search(number, np.arange(number, 600, 12), vectors[number::12])
+    answers = block.answers().to_pydict()
+    assert answers["query_rep"] == [0] * 4 + [1] * 4 + [2] * 4
+    assert answers["rep"] == [int(i) for q in vectors[:3] for i in np.argsort(-(vectors @ q))[:4]]
+
+
 def test_surrogates_are_consistent_distinct_and_alike(spark, empty):
     # Made-up people, addresses and numbers.
     rows = [(1, "Mr. John Smith met Mrs. Smith, mail a.b7@mail.example.org, +1 (974) 555-3436."), (2, "mail a.b7@mail.example.org from 10.20.30.40"), (3, None)]
